@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions.dates import utc_instant
-from stratum.operators.history import INCLUSIVE
-from stratum.plans import clicks, customers, facts, orders, products, reports
+from stratum.functions.money import exact_sum
+from stratum.operators import merge, policy
+from stratum.operators.history import INCLUSIVE, versions_as_of
+from stratum.plans import audits, clicks, customers, facts, insights, orders, products, reports
 from stratum.session import use_utc
+from stratum.sources import extract
 from stratum.sources.tables import RawInputs
 
 # The nightly run these jobs stand for: its start time and calendar date (UTC).
@@ -144,3 +147,224 @@ def catalog_change_report(spark: SparkSession, folder: str) -> DataFrame:
 def product_snapshot_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Products listed more than once in one extract."""
     return products.snapshot_duplicates(_inputs(spark, folder).product_snapshots)
+
+
+# --- audits ----------------------------------------------------------------------
+
+def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source table: rows, newest source and load times, late and untimed rows."""
+    raw = _inputs(spark, folder)
+    return audits.source_freshness(raw.order_versions, raw.customer_versions, raw.click_events)
+
+
+def load_metrics_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed order file: rows loaded, newest source time, first and last load."""
+    return audits.load_metrics_by_file(_inputs(spark, folder).order_versions)
+
+
+def bronze_rerun_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run-date folder: bronze order rows appended more than once by reruns."""
+    return audits.rerun_duplicates(_inputs(spark, folder).order_versions)
+
+
+def click_redelivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load day: click rows, distinct events, redeliveries and exact copies."""
+    return audits.click_redelivery(_inputs(spark, folder).click_events)
+
+
+def late_click_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event day: events by arrival-delay bucket at their first delivery."""
+    return audits.late_arrivals(clicks.first_deliveries(_inputs(spark, folder).click_events))
+
+
+def stale_version_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Order versions loaded after a newer version of the same order."""
+    return audits.stale_versions(_inputs(spark, folder).order_versions)
+
+
+def orders_orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver orders naming an unknown buyer or a product in no catalogue extract."""
+    raw = _inputs(spark, folder)
+    return audits.orphan_references(silver_orders_of(raw), silver_customers_of(raw),
+                                    raw.product_snapshots)
+
+
+def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How orders move between statuses across successive versions."""
+    return audits.status_transitions(_inputs(spark, folder).order_versions)
+
+
+def order_fulfilment_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Per creation month: shipped orders and median and 90th percentile hours to ship."""
+    return audits.fulfilment_times(_inputs(spark, folder).order_versions)
+
+
+# --- customer and revenue analytics ---------------------------------------------
+
+RFM_REFERENCE_DATE = dt.date(2027, 1, 1)
+
+
+def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per buyer: orders, total spend, first and last order dates."""
+    return insights.customer_summary(fact_of(_inputs(spark, folder)))
+
+
+def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: active, first-time and returning buyers."""
+    return insights.monthly_active(fact_of(_inputs(spark, folder)))
+
+
+def cohort_retention_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cohort retention of buyers by first order month."""
+    return insights.cohort_retention(fact_of(_inputs(spark, folder)))
+
+
+def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and monetary scores of every buyer."""
+    return insights.rfm(fact_of(_inputs(spark, folder)), RFM_REFERENCE_DATE)
+
+
+def top_customers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred buyers with the highest total spend, ties included."""
+    return insights.top_customers(fact_of(_inputs(spark, folder)), 100)
+
+
+def top_products_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best-selling products by revenue in each month, ties included."""
+    return insights.top_products_by_month(fact_of(_inputs(spark, folder)), 10)
+
+
+def daily_revenue_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Days whose revenue departs by more than three sd from the preceding four weeks."""
+    return insights.daily_revenue_anomalies(fact_of(_inputs(spark, folder)))
+
+
+def approx_order_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order amounts per month."""
+    return insights.amount_quantiles(fact_of(_inputs(spark, folder)))
+
+
+# --- click analytics -------------------------------------------------------------
+
+def product_view_to_purchase_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: identified viewers, carters and buyers and conversion rates."""
+    return clicks.product_conversion(click_fact_of(_inputs(spark, folder)))
+
+
+def ordered_funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: visitors who viewed, then carted, then checked out, in that order."""
+    return clicks.ordered_funnel(click_fact_of(_inputs(spark, folder)))
+
+
+def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
+    """Add-to-cart events not followed by a purchase of the product within 24 hours."""
+    return clicks.abandoned_carts(click_fact_of(_inputs(spark, folder)))
+
+
+def click_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitor sessions split at more than 30 minutes of inactivity."""
+    return clicks.sessions(click_fact_of(_inputs(spark, folder)))
+
+
+def approx_daily_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct identified visitors per day."""
+    return clicks.approx_daily_visitors(_inputs(spark, folder).click_events)
+
+
+def approx_top_viewed_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most viewed products."""
+    return clicks.top_viewed_products(click_fact_of(_inputs(spark, folder)), 20)
+
+
+# --- read policies ---------------------------------------------------------------
+
+def customers_masked_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver customers as each reader sees them, personal data masked where required."""
+    raw = _inputs(spark, folder)
+    silver = silver_customers_of(raw).drop("updated_at", "processed_timestamp")
+    return policy.mask_customers_for_readers(silver, raw.reader_access)
+
+
+def orders_region_filtered_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The order fact as each reader may see it: own region, or all for global readers."""
+    raw = _inputs(spark, folder)
+    return policy.filter_regions_for_readers(fact_of(raw), raw.reader_access)
+
+
+def reader_revenue_by_region_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reader's region report, computed from the facts that reader may see."""
+    raw = _inputs(spark, folder)
+    visible = policy.filter_regions_for_readers(fact_of(raw), raw.reader_access)
+    return (visible.groupBy("reader", "region",
+                            F.trunc("order_date", "month").alias("month"))
+            .agg(exact_sum(F.col("amount")).alias("total_revenue"),
+                 F.count_distinct("order_id").alias("order_count"),
+                 F.count_distinct("customer_id").alias("unique_customers")))
+
+
+# --- history views ---------------------------------------------------------------
+
+AS_OF_DAY = dt.date(2025, 6, 15)
+AS_OF_INSTANT = dt.datetime(2025, 12, 31, 23, 59, 59, 999999, tzinfo=dt.timezone.utc)
+ORDER_FEED_FROM = dt.datetime(2026, 12, 20, tzinfo=dt.timezone.utc)
+ORDER_FEED_TO = dt.datetime(2027, 1, 9, tzinfo=dt.timezone.utc)
+CUSTOMER_FEED_FROM = dt.datetime(2026, 6, 30, tzinfo=dt.timezone.utc)
+CUSTOMER_FEED_TO = dt.datetime(2026, 12, 31, tzinfo=dt.timezone.utc)
+
+
+def product_dimension_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The product version valid for each product on a given day."""
+    dim = product_dim_of(_inputs(spark, folder))
+    return versions_as_of(dim, F.lit(AS_OF_DAY)).select(
+        "product_id", "product_name", "category", "effective_start_date")
+
+
+def orders_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver orders as the source system stood at a past instant."""
+    raw = _inputs(spark, folder)
+    known = raw.order_versions.where(F.col("updated_at") <= utc_instant(AS_OF_INSTANT))
+    return orders.silver_orders(known, run_time())
+
+
+def order_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Row changes of silver orders between two load times."""
+    versions = _inputs(spark, folder).order_versions
+
+    def state(at: dt.datetime) -> DataFrame:
+        loaded = versions.where(F.col("ingestion_timestamp") <= utc_instant(at))
+        return orders.silver_orders(loaded, run_time()).drop("processed_timestamp")
+    before, after = state(ORDER_FEED_FROM), state(ORDER_FEED_TO)
+    compared = [c for c in before.columns if c != "order_id"]
+    return merge.changes(before, after, ["order_id"], compared)
+
+
+def customer_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Row changes of silver customers between two load times."""
+    versions = _inputs(spark, folder).customer_versions
+
+    def state(at: dt.datetime) -> DataFrame:
+        loaded = versions.where(F.col("ingestion_timestamp") <= utc_instant(at))
+        return customers.silver_customers(loaded, run_time()).drop("processed_timestamp")
+    before, after = state(CUSTOMER_FEED_FROM), state(CUSTOMER_FEED_TO)
+    compared = [c for c in before.columns if c != "customer_id"]
+    return merge.changes(before, after, ["customer_id"], compared).select(
+        "change_type", "customer_id", "name", "email", "phone", "region", "customer_segment",
+        "updated_at")
+
+
+# --- watermarks ------------------------------------------------------------------
+
+LOOKUP_SOURCES = ["orders", "customers", "payments", "clickstream"]
+
+
+def watermark_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each source's last extraction watermark, the epoch when none is stored."""
+    return extract.lookup(_inputs(spark, folder).ingestion_watermarks, LOOKUP_SOURCES)
+
+
+def watermark_advance(spark: SparkSession, folder: str) -> DataFrame:
+    """The watermark table after an orders extract."""
+    raw = _inputs(spark, folder)
+    marks = raw.ingestion_watermarks
+    landed = extract.changed_since(raw.order_versions, extract.mark_of(marks, "orders"))
+    return extract.advance(marks, "orders", extract.landed_max(landed), run_time())
