@@ -17,7 +17,8 @@ from stratum.functions.dates import utc_instant
 from stratum.functions.money import exact_sum
 from stratum.operators import merge, policy
 from stratum.operators.history import INCLUSIVE, versions_as_of
-from stratum.plans import audits, clicks, customers, facts, insights, orders, products, reports
+from stratum.plans import (audits, clicks, customers, facts, insights, models, orders, products,
+                           reports)
 from stratum.session import use_utc
 from stratum.sources import extract
 from stratum.sources.tables import RawInputs
@@ -368,3 +369,21 @@ def watermark_advance(spark: SparkSession, folder: str) -> DataFrame:
     marks = raw.ingestion_watermarks
     landed = extract.changed_since(raw.order_versions, extract.mark_of(marks, "orders"))
     return extract.advance(marks, "orders", extract.landed_max(landed), run_time())
+
+
+# --- predictions -----------------------------------------------------------------
+
+PROPENSITY_CUTOFF = dt.date(2026, 7, 1)
+PROPENSITY_HORIZON_END = dt.date(2026, 12, 31)
+
+
+def repeat_purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each past buyer's score for ordering again in the half year after the cut-off."""
+    raw = _inputs(spark, folder)
+    return models.repeat_purchase_scores(fact_of(raw), silver_customers_of(raw),
+                                         PROPENSITY_CUTOFF, PROPENSITY_HORIZON_END)
+
+
+def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue forecast for the four weeks after the last order date."""
+    return models.revenue_forecast(fact_of(_inputs(spark, folder)))
