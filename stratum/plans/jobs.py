@@ -17,7 +17,7 @@ from stratum.plans import clicks, customers, flows, orders, reports
 from stratum.plans.shop import RUN_DATE, RUN_TIME, _inputs, run_time
 from stratum.session import new_run_dir
 from stratum.sources import extract, landing
-from stratum.sources.layers import LAYER_TABLES, Warehouse
+from stratum.sources.layers import LAYER_TABLES, Warehouse, conform
 from stratum.streaming import batches, files
 
 WATERMARKS = "control_ingestion_watermarks"
@@ -163,7 +163,6 @@ def layer_tables_create(spark: SparkSession, folder: str) -> DataFrame:
     raw = _inputs(spark, folder)
     wh = warehouse(spark, "layers")
     wh.create_layers()
-    from stratum.sources.layers import conform
     wh.append("bronze_orders", conform(raw.order_versions, "bronze_orders"))
     wh.append("bronze_clickstream_events", conform(raw.click_events, "bronze_clickstream_events"))
     wh.append("bronze_customers", conform(raw.customer_versions, "bronze_customers"))
@@ -294,14 +293,17 @@ def refresh_after_landing(wh: Warehouse, versions: DataFrame, customer_versions:
     return touched
 
 
-def nightly_run(wh: Warehouse, source_orders: DataFrame, watermarks: DataFrame,
+def nightly_run(wh: Warehouse, bronze_history: DataFrame, source_orders: DataFrame, watermarks: DataFrame,
                 customer_versions: DataFrame, snapshots: DataFrame, landing_root: str,
                 click_root: str, run_date: dt.date, run_time_: dt.datetime) -> DataFrame:
     """The daily run: order extract and click ingest, bronze load of every landed order
     folder, silver by stream, product dimension, customers, order and click facts and the
     three stored reports. Returns the stored row count of every table it maintains."""
     stamp = utc_instant(run_time_)
-    extract_orders(wh, source_orders, watermarks, run_date, run_time_)
+    if not wh.has_data("bronze_orders"):
+        # A new warehouse starts from the bronze history delivered so far.
+        wh.append("bronze_orders", conform(bronze_history, "bronze_orders"))
+    extract_orders(wh, source_orders.select(*orders.SOURCE_COLUMNS), watermarks, run_date, run_time_)
     files.ingest_files(wh.spark, click_root, wh.path("bronze_clickstream_events"),
                        f"{wh.root}/_checkpoints/click_ingest", landing.schema_path(wh.root, "clickstream"),
                        clicks.EVENT_COLUMNS, run_time=run_time_, timestamp_columns=("event_timestamp",))
@@ -319,10 +321,11 @@ def nightly_run(wh: Warehouse, source_orders: DataFrame, watermarks: DataFrame,
               "gold_fact_clickstream", flows.CATEGORY, flows.REGION, flows.FUNNEL]
     counts = None
     for t in tables:
-        reader = wh.spark.read.parquet(wh.path(t)) if wh.has_data(t) else None
-        if reader is None:
+        schema = LAYER_TABLES[t][0] if t in LAYER_TABLES else (
+            flows.QUARANTINE_SCHEMA if t == flows.QUARANTINE else None)
+        if schema is None and not landing.folder_has_files(wh.spark, wh.path(t)):
             continue
-        one = reader.agg(F.count(F.lit(1)).alias("stored_rows")).select(
+        one = wh.read(t, schema).agg(F.count(F.lit(1)).alias("stored_rows")).select(
             F.lit(t).alias("table_name"), "stored_rows")
         counts = one if counts is None else counts.unionByName(one)
     return counts
