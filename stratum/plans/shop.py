@@ -387,3 +387,17 @@ def repeat_purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
 def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue forecast for the four weeks after the last order date."""
     return models.revenue_forecast(fact_of(_inputs(spark, folder)))
+
+
+# --- data stewardship ------------------------------------------------------------
+
+def quarantined_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders held out of silver: their newest version and the rules it breaks."""
+    held = orders.quarantined_orders(_inputs(spark, folder).order_versions)
+    return held.select(*orders.SOURCE_COLUMNS, "broken_rules")
+
+
+def product_listing_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Products rejected from an extract for conflicting listings within it."""
+    _, rejected = products.accepted_listings(_inputs(spark, folder).product_snapshots)
+    return rejected.select("snapshot_date", "product_id", "distinct_listings")
