@@ -39,8 +39,7 @@ def extract_orders(wh: Warehouse, source: DataFrame, watermarks: DataFrame,
     rows = extract.changed_since(source.select(*orders.SOURCE_COLUMNS),
                                  extract.mark_of(watermarks, "orders")).persist()
     newest = extract.landed_max(rows)
-    stamp = run_time_.strftime("%Y%m%dT%H%M%S")
-    folder = f"{wh.root}/landing/erp/orders/{run_date.isoformat()}/extract-{stamp}"
+    folder = landed_folder(wh, run_date, run_time_)
     if newest is None:
         rows.unpersist()
         if not wh.has_data(WATERMARKS):
@@ -56,6 +55,11 @@ def extract_orders(wh: Warehouse, source: DataFrame, watermarks: DataFrame,
     return landed
 
 
+def landed_folder(wh: Warehouse, run_date: dt.date, run_time_: dt.datetime) -> str:
+    """Where one extract lands: its own folder under the run date."""
+    return f"{wh.root}/landing/erp/orders/{run_date.isoformat()}/extract-{run_time_.strftime('%Y%m%dT%H%M%S')}"
+
+
 def read_landed_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Landed order JSON read back with the source schema (microseconds kept)."""
     schema = LAYER_TABLES["bronze_orders"][0]
@@ -230,9 +234,9 @@ def run_order_flow(wh: Warehouse, source_orders: DataFrame, snapshots: DataFrame
     the fact and store both revenue reports (refreshing the months that changed)."""
     stamp = utc_instant(run_time_)
     stored_marks = wh.read(WATERMARKS) if wh.has_data(WATERMARKS) else watermarks
-    extract_orders(wh, source_orders, stored_marks, run_date, run_time_)
-    folder = f"{wh.root}/landing/erp/orders/{run_date.isoformat()}/extract-{run_time_.strftime('%Y%m%dT%H%M%S')}"
-    load_landing_to_bronze(wh, folder, run_time_)
+    if extract_orders(wh, source_orders, stored_marks, run_date, run_time_) is not None:
+        # Only what this run landed is loaded, so a rerun adds nothing to bronze.
+        load_landing_to_bronze(wh, landed_folder(wh, run_date, run_time_), run_time_)
     batches.silver_orders_stream(wh, wh.path("bronze_orders"), f"{wh.root}/_checkpoints/silver_orders",
                                  stamp, max_files_per_batch=None)
     if not wh.has_data("gold_dim_product"):
@@ -303,12 +307,13 @@ def nightly_run(wh: Warehouse, bronze_history: DataFrame, source_orders: DataFra
     if not wh.has_data("bronze_orders"):
         # A new warehouse starts from the bronze history delivered so far.
         wh.append("bronze_orders", conform(bronze_history, "bronze_orders"))
-    extract_orders(wh, source_orders.select(*orders.SOURCE_COLUMNS), watermarks, run_date, run_time_)
+    landed = extract_orders(wh, source_orders.select(*orders.SOURCE_COLUMNS), watermarks, run_date, run_time_)
     files.ingest_files(wh.spark, click_root, wh.path("bronze_clickstream_events"),
                        f"{wh.root}/_checkpoints/click_ingest", landing.schema_path(wh.root, "clickstream"),
                        clicks.EVENT_COLUMNS, run_time=run_time_, timestamp_columns=("event_timestamp",))
     load_landing_to_bronze(wh, landing_root, run_time_)
-    load_landing_to_bronze(wh, f"{wh.root}/landing/erp/orders/{run_date.isoformat()}", run_time_)
+    if landed is not None:
+        load_landing_to_bronze(wh, landed_folder(wh, run_date, run_time_), run_time_)
     batches.silver_orders_stream(wh, wh.path("bronze_orders"), f"{wh.root}/_checkpoints/silver_orders",
                                  stamp, max_files_per_batch=None)
     flows.fold_product_extracts(wh, snapshots)

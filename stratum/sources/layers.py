@@ -7,8 +7,8 @@ writes:
 * appends for bronze (``mode("append")``);
 * full replacement for snapshot tables (``mode("overwrite")``);
 * partition rewrites for merged tables: the new contents of the touched partitions
-  are staged under the run's own folder (Spark cannot overwrite a table it is reading),
-  then published with dynamic partition overwrite; a touched partition left with no
+  pass through a reliable checkpoint (Spark cannot overwrite a table it is reading),
+  then are published with dynamic partition overwrite; a touched partition left with no
   rows is cleared with a static ``INSERT OVERWRITE … PARTITION`` from an empty
   relation. A retry recomputes the same contents, so a rewrite can be repeated.
 
@@ -145,10 +145,10 @@ class Warehouse:
             if schema is None:
                 raise ValueError(f"table {table} has never been written")
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path(table))
+        if schema is None:
+            return self.spark.read.parquet(self.path(table))
+        # Partition columns come back last from a folder read; keep the table's order.
+        return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
 
     def upsert_partitions(self, table: str, rows: DataFrame, keys: Sequence[str],
                           partition_col: str, schema: StructType | None = None,
@@ -165,10 +165,16 @@ class Warehouse:
         """
         if schema is None:
             schema = LAYER_TABLES[table][0]
+        current = self.read(table, schema)
+        rows = rows.select(*schema.fieldNames())
+        if delete_keys is None:
+            # Rows already stored exactly as they are change nothing; dropping them makes a
+            # rerun with unchanged input rewrite no partition at all.
+            stored = current.join(rows.select(*keys), list(keys), "left_semi")
+            rows = rows.subtract(stored)
         # Used for the touched partitions and again for the new contents: computed once.
-        rows = rows.select(*schema.fieldNames()).persist()
+        rows = rows.persist()
         key_rows = (delete_keys if delete_keys is not None else rows).select(*keys).distinct()
-        current = self.read(table, schema)
         if partition_of_key is not None:
             touched_df = key_rows.select(partition_of_key.alias(partition_col))
         else:

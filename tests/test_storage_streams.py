@@ -123,4 +123,24 @@ def test_json_landing_round_trip_keeps_micros_and_null_columns(spark):
     landing.land_json(df, folder)
     back = spark.read.schema(df.schema).option("timestampFormat", landing.LANDING_TIMESTAMP_FORMAT).json(folder)
     assert back.collect() == df.collect()
-    assert '"note":null' in open(next(os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".json"))).read()
+    text = "".join(open(os.path.join(folder, f)).read() for f in os.listdir(folder) if f.endswith(".json"))
+    assert '"note":null' in text
+
+
+def test_order_flow_rerun_changes_no_table(spark, data_root):
+    from stratum.plans import jobs
+    from stratum.plans.shop import RUN_DATE, RUN_TIME
+    from stratum.sources.tables import RawInputs
+    raw = RawInputs(spark, os.path.join(data_root, "sf0.001"))
+    wh = warehouse(spark)
+    no_marks = raw.ingestion_watermarks.where(F.lit(False))
+    tables = ["bronze_orders", "silver_orders", "gold_fact_orders", "gold_dim_product", flows.CATEGORY, flows.REGION]
+
+    def snapshot():
+        return {t: sorted(map(repr, wh.read(t).collect())) for t in tables}
+    jobs.run_order_flow(wh, raw.order_versions, raw.product_snapshots, raw.customer_versions,
+                        no_marks, RUN_DATE, RUN_TIME)
+    first = snapshot()
+    jobs.run_order_flow(wh, raw.order_versions, raw.product_snapshots, raw.customer_versions,
+                        no_marks, RUN_DATE, RUN_TIME)
+    assert snapshot() == first
