@@ -22,10 +22,19 @@ _WINNER = "_winner"
 
 
 def _ranked_struct(df: DataFrame, keys: Sequence[str], ranking: Sequence[Column | str]) -> Column:
-    """Struct of ranking values (named ``_r0``…) followed by all non-key columns."""
-    fields = [(F.col(r) if isinstance(r, str) else r).alias(f"_r{i}")
-              for i, r in enumerate(ranking)]
-    rest = [F.col(c) for c in df.columns if c not in keys]
+    """Struct of the ranking values followed by every other non-key column.
+
+    A ranking given as a column name is carried once, under its own name; expressions
+    are carried as ``_r0``, ``_r1``…, so the shuffled struct holds each column only once.
+    """
+    fields, used = [], set()
+    for i, r in enumerate(ranking):
+        if isinstance(r, str) and r not in used and r not in keys:
+            fields.append(F.col(r))
+            used.add(r)
+        else:
+            fields.append((F.col(r) if isinstance(r, str) else r).alias(f"_r{i}"))
+    rest = [F.col(c) for c in df.columns if c not in keys and c not in used]
     return F.struct(*fields, *rest)
 
 

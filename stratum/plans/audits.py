@@ -2,8 +2,8 @@
 arrivals, orphan references and order lifecycle statistics.
 
 All are aggregations that combine map-side. Where a row must be compared with other
-rows of its key (copies of an event, versions of an order), the key's aggregate is
-computed first and joined back, so a key with many copies is one row on the build side.
+rows of its key (copies of an event, versions of an order), copies are collapsed into
+counts first, so a per-key window runs over distinct loads rather than over every copy.
 """
 
 from __future__ import annotations
@@ -66,21 +66,29 @@ def rerun_duplicates(bronze_orders: DataFrame) -> DataFrame:
 
 
 def click_redelivery(bronze_clicks: DataFrame) -> DataFrame:
-    """Per load day: rows, distinct events, rows repeating an earlier delivery, exact copies."""
-    first = (bronze_clicks.groupBy("event_id")
-             .agg(F.min("ingestion_timestamp").alias("_first")))
-    tagged = (bronze_clicks.join(first, "event_id", "left")
-              .withColumn("load_date", utc_date(F.col("ingestion_timestamp"))))
-    per_day = (tagged.groupBy("load_date")
-               .agg(F.count(F.lit(1)).alias("rows_loaded"),
-                    F.count_distinct("event_id").alias("distinct_events"),
-                    F.count_if(F.col("ingestion_timestamp") > F.col("_first")).alias("seen_before")))
+    """Per load day: rows, distinct events, rows repeating an earlier delivery, exact copies.
+
+    Copies are collapsed first: rows are counted per (event, load time), so the window
+    that finds each event's first load runs over its distinct load times only, however
+    many copies one event has.
+    """
+    load_date = utc_date(F.col("ingestion_timestamp"))
+    loads = (bronze_clicks.groupBy("event_id", "ingestion_timestamp")
+             .agg(F.count(F.lit(1)).alias("_n")))
+    first = F.min("ingestion_timestamp").over(Window.partitionBy("event_id"))
+    seen = (loads.withColumn("_first", first)
+            .groupBy(load_date.alias("load_date"))
+            .agg(F.sum(F.when(F.col("ingestion_timestamp") > F.col("_first"), F.col("_n"))
+                       .otherwise(F.lit(0))).alias("seen_before")))
     cols = bronze_clicks.columns
-    copies = (bronze_clicks.withColumn("load_date", utc_date(F.col("ingestion_timestamp")))
-              .groupBy("load_date", *cols).agg(F.count(F.lit(1)).alias("_n"))
-              .groupBy("load_date").agg((F.sum("_n") - F.count(F.lit(1))).alias("exact_copies")))
-    return per_day.join(copies, "load_date").select(
-        "load_date", "rows_loaded", "distinct_events", "seen_before", "exact_copies")
+    per_day = (bronze_clicks.groupBy(load_date.alias("load_date"), *cols).agg(F.count(F.lit(1)).alias("_n"))
+               .groupBy("load_date")
+               .agg(F.sum("_n").alias("rows_loaded"),
+                    F.count_distinct("event_id").alias("distinct_events"),
+                    (F.sum("_n") - F.count(F.lit(1))).alias("exact_copies")))
+    return per_day.join(seen, "load_date").select(
+        "load_date", "rows_loaded", "distinct_events", F.col("seen_before").cast("long"),
+        "exact_copies")
 
 
 def late_arrivals(first_deliveries: DataFrame) -> DataFrame:
@@ -97,15 +105,19 @@ def late_arrivals(first_deliveries: DataFrame) -> DataFrame:
 def stale_versions(bronze_orders: DataFrame) -> DataFrame:
     """Order versions loaded after a newer version of the same order was already loaded.
 
-    A running maximum of ``updated_at`` over the order's rows loaded strictly earlier
-    (a range frame on load time), partitioned by order: one order's versions per task.
+    Repeated rows are counted first and expanded again at the end, so the window (a
+    running maximum of ``updated_at`` over the order's loads strictly earlier, as a range
+    frame on load time) runs over distinct (version, load time) pairs of one order.
     """
-    rows = bronze_orders.where(F.col("order_id").isNotNull() & F.col("updated_at").isNotNull())
+    rows = (bronze_orders.where(F.col("order_id").isNotNull() & F.col("updated_at").isNotNull())
+            .groupBy("order_id", "updated_at", "ingestion_timestamp").agg(F.count(F.lit(1)).alias("_n")))
     earlier = (Window.partitionBy("order_id").orderBy(F.unix_micros("ingestion_timestamp"))
                .rangeBetween(Window.unboundedPreceding, -1))
     marked = rows.withColumn("newest_loaded_updated_at", F.max("updated_at").over(earlier))
     return (marked.where(F.col("newest_loaded_updated_at") > F.col("updated_at"))
-            .select("order_id", "updated_at", "ingestion_timestamp", "newest_loaded_updated_at"))
+            .select("order_id", "updated_at", "ingestion_timestamp", "newest_loaded_updated_at",
+                    F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))).alias("_copy"))
+            .drop("_copy"))
 
 
 def orphan_references(silver_orders: DataFrame, silver_customers: DataFrame,
@@ -128,10 +140,11 @@ def status_transitions(bronze_orders: DataFrame) -> DataFrame:
     Dropping a version whose status repeats the previous one and pairing what remains
     gives exactly the positions where the status changes, so one ``lag`` suffices.
     """
+    # Identical rows can never form a transition, so copies are dropped before the window.
     rows = (bronze_orders.where(F.col("order_id").isNotNull() & F.col("updated_at").isNotNull()
                                 & F.col("order_status").isNotNull())
             .select("order_id", "updated_at", "ingestion_timestamp",
-                    folded(F.col("order_status")).alias("status")))
+                    folded(F.col("order_status")).alias("status")).distinct())
     w = Window.partitionBy("order_id").orderBy("updated_at", "ingestion_timestamp", "status")
     moves = (rows.withColumn("from_status", F.lag("status").over(w))
              .where(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("status"))))
@@ -149,8 +162,31 @@ def fulfilment_times(bronze_orders: DataFrame) -> DataFrame:
                       F.min(F.when(shipped, F.col("updated_at"))).alias("shipped_at"))
                  .where(F.col("shipped_at").isNotNull()))
     hours = ((F.unix_micros("shipped_at") - F.unix_micros("created_at")) / F.lit(float(MICROS_PER_HOUR)))
-    return (per_order.select(month_start(utc_date(F.col("created_at"))).alias("month"), hours.alias("hours"))
-            .groupBy("month")
-            .agg(F.count(F.lit(1)).alias("shipped_orders"),
-                 F.percentile("hours", 0.5).alias("median_hours"),
-                 F.percentile("hours", 0.9).alias("p90_hours")))
+    durations = per_order.select(month_start(utc_date(F.col("created_at"))).alias("month"), hours.alias("hours"))
+    return exact_percentiles(durations, "month", "hours", {"median_hours": 0.5, "p90_hours": 0.9},
+                             "shipped_orders")
+
+
+def exact_percentiles(df: DataFrame, group: str, value: str, fractions: dict[str, float],
+                      count_name: str) -> DataFrame:
+    """Per group, the count and exact percentiles with linear interpolation between the
+    closest ranks (position p * (n - 1) of the sorted values, 0-based).
+
+    Values are ranked with a window per group, which sorts with spilling, instead of an
+    aggregate that keeps a group's distinct values in memory; only the rows at the needed
+    positions go on to the final aggregation.
+    """
+    ranked = (df.where(F.col(value).isNotNull())
+              .withColumn("_pos", F.row_number().over(Window.partitionBy(group).orderBy(value)) - 1)
+              .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(group))))
+    aggs = [F.max("_n").alias(count_name)]
+    keep = F.lit(False)
+    for name, p in fractions.items():
+        exact = F.col("_n").cast("double") - 1
+        lo, hi = F.floor(exact * p), F.ceil(exact * p)
+        keep = keep | (F.col("_pos") == lo) | (F.col("_pos") == hi)
+        weight = exact * p - lo
+        aggs.append((F.max(F.when(F.col("_pos") == lo, F.col(value)))
+                     + (F.max(F.when(F.col("_pos") == hi, F.col(value)))
+                        - F.max(F.when(F.col("_pos") == lo, F.col(value)))) * F.max(weight)).alias(name))
+    return ranked.where(keep).groupBy(group).agg(*aggs).select(group, count_name, *fractions)
