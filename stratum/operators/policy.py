@@ -17,7 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratum.functions.masks import GLOBAL_GROUP, PII_GROUP, mask_email, mask_phone
+from stratum.functions.masks import (EMAIL_MASK_SUFFIX, GLOBAL_GROUP, PHONE_MASK, PII_GROUP,
+                                    mask_email, mask_phone)
 
 MAX_READERS = 10_000
 
@@ -73,3 +74,19 @@ def filter_regions_for_readers(facts: DataFrame, readers: DataFrame, column: str
                         lambda r: r["global"] | (r["region"] == F.col(column)))
     expanded = facts.select("*", F.explode(entitled).alias("_rd"))
     return expanded.select(F.col("_rd.reader").alias("reader"), *facts.columns)
+
+
+def register_sql_policies(spark, reader_region: str | None, reader_groups: Sequence[str] | None) -> None:
+    """Offer the masks and the row filter as SQL functions bound to one reader, so SQL
+    views can apply them: ``mask_email(email)``, ``mask_phone(phone)``,
+    ``region_filter(region)``."""
+    groups = list(reader_groups or [])
+    pii = "true" if PII_GROUP in groups else "false"
+    everything = "true" if GLOBAL_GROUP in groups else "false"
+    region = "NULL" if reader_region is None else "'" + reader_region.replace("'", "''") + "'"
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION mask_email(email STRING) RETURNS STRING "
+              f"RETURN CASE WHEN {pii} THEN email ELSE concat(left(email, 2), '{EMAIL_MASK_SUFFIX}') END")
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION mask_phone(phone STRING) RETURNS STRING "
+              f"RETURN CASE WHEN {pii} THEN phone ELSE '{PHONE_MASK}' END")
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION region_filter(region STRING) RETURNS BOOLEAN "
+              f"RETURN coalesce({everything} OR region = {region}, false)")

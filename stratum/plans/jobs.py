@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions.dates import utc_instant
@@ -37,22 +37,18 @@ def extract_orders(wh: Warehouse, source: DataFrame, watermarks: DataFrame,
     run date and store the advanced watermark table; returns the landed folder's rows
     (None when nothing was new, in which case nothing is landed or changed)."""
     rows = extract.changed_since(source.select(*orders.SOURCE_COLUMNS),
-                                 extract.mark_of(watermarks, "orders")).persist()
-    newest = extract.landed_max(rows)
+                                 extract.mark_of(watermarks, "orders"))
     folder = landed_folder(wh, run_date, run_time_)
-    if newest is None:
-        rows.unpersist()
+    if rows.isEmpty():
         if not wh.has_data(WATERMARKS):
             wh.overwrite(WATERMARKS, watermarks.select(*extract.WATERMARK_COLUMNS))
         return None
-    landing.land_json(rows, folder)
-    rows.unpersist()
-    # The watermark comes from what was landed, read back, not from a second source read.
-    landed = read_landed_orders(wh.spark, folder)
-    mark = extract.landed_max(landed)
+    # The new watermark is observed on the rows as they are written (one source read).
+    metrics = landing.land_json(rows, folder, change_column="updated_at")
+    mark = F.timestamp_micros(F.lit(metrics["max_change"]))
     advanced = extract.advance(watermarks, "orders", mark, utc_instant(run_time_)).checkpoint()
     wh.overwrite(WATERMARKS, advanced)
-    return landed
+    return read_landed_orders(wh.spark, folder)
 
 
 def landed_folder(wh: Warehouse, run_date: dt.date, run_time_: dt.datetime) -> str:
@@ -82,16 +78,17 @@ def orders_incremental_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_landing_to_bronze(wh: Warehouse, landing_dir: str, run_time_: dt.datetime) -> int:
     """Append one landed folder's parsed lines to bronze orders and its bad lines to the
-    landing quarantine; an empty or missing folder is a no-op. Returns lines read."""
+    landing quarantine; an empty or missing folder is a no-op. Returns the rows loaded,
+    counted while writing."""
     if not landing.folder_has_files(wh.spark, landing_dir):
         return 0
     lines = landing.numbered_lines(wh.spark, landing_dir).persist()
     good, bad = landing.parse_order_lines(lines, utc_instant(run_time_))
-    wh.append("bronze_orders", good)
+    loaded = Observation()
+    wh.append("bronze_orders", good.observe(loaded, F.count(F.lit(1)).alias("rows")))
     wh.append("bronze_orders_quarantine", bad)
-    n = lines.count()
     lines.unpersist()
-    return n
+    return int(loaded.get["rows"])
 
 
 # --- silver ------------------------------------------------------------------------

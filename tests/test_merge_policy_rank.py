@@ -74,3 +74,13 @@ def test_rank_by_matches_brute_force(spark, values, parts):
         return b is None or a > b
     want = {i: 1 + sum(better(w, v) for w in values) for i, v in enumerate(values)}
     assert got == want
+
+
+def test_sql_policy_functions_match_column_forms(spark):
+    customers_df(spark).createOrReplaceTempView("policy_customers")
+    policy.register_sql_policies(spark, "EMEA", ["vendor-portal"])
+    via_sql = sorted(tuple(r) for r in spark.sql(
+        "SELECT customer_id, mask_email(email), mask_phone(phone) FROM policy_customers").collect())
+    via_cols = sorted(tuple(r) for r in policy.mask_customers(customers_df(spark), ["vendor-portal"]).collect())
+    assert via_sql == via_cols
+    assert spark.sql("SELECT region_filter('EMEA'), region_filter('emea'), region_filter(NULL)").first() == (True, False, False)

@@ -144,3 +144,20 @@ def test_order_flow_rerun_changes_no_table(spark, data_root):
     jobs.run_order_flow(wh, raw.order_versions, raw.product_snapshots, raw.customer_versions,
                         no_marks, RUN_DATE, RUN_TIME)
     assert snapshot() == first
+
+
+def test_extract_lands_once_and_advances_the_mark(spark, data_root):
+    from stratum.plans import jobs
+    from stratum.plans.shop import RUN_DATE, RUN_TIME
+    from stratum.sources.tables import RawInputs
+    raw = RawInputs(spark, os.path.join(data_root, "sf0.001"))
+    wh = warehouse(spark)
+    landed = jobs.extract_orders(wh, raw.order_versions, raw.ingestion_watermarks, RUN_DATE, RUN_TIME)
+    newest = landed.agg(F.max("updated_at")).first()[0]
+    marks = {r["source_name"]: r for r in wh.read(jobs.WATERMARKS).collect()}
+    assert marks["orders"]["last_watermark"] == newest.strftime("%Y-%m-%d %H:%M:%S.%f")
+    assert marks["customers"]["last_watermark"] == "2026-11-30 12:00:00.250000"
+    later = RUN_TIME + dt.timedelta(hours=1)
+    assert jobs.extract_orders(wh, raw.order_versions, wh.read(jobs.WATERMARKS), RUN_DATE, later) is None
+    assert {r["source_name"]: tuple(r) for r in wh.read(jobs.WATERMARKS).collect()} == {
+        k: tuple(v) for k, v in marks.items()}
