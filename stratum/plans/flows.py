@@ -65,9 +65,10 @@ def merge_order_batch(wh: Warehouse, batch: DataFrame, run_time: Column,
     stored = _order_state(wh).join(newest.select("order_id"), "order_id", "left_semi")
     merged = latest(stored.unionByName(newest), orders.ORDER_KEY, orders.RECENCY)
     classified = orders.classify(merged).persist()
+    # Counting the rules materializes the classified rows once for both writes below.
     report = {r["rule"]: r["violations"] for r in violations(
         orders.standardize_buyer_column(batch), [orders.row_rule()]).union(
-        violations(merged, orders.order_rules())).collect()}
+        violations(classified, orders.order_rules())).collect()}
     silver_rows = orders.to_silver(classified, run_time).withColumn(
         "order_month", month_start(F.col("order_date")))
     rejects = (classified.where(F.col("status") != orders.LOADED)

@@ -127,14 +127,10 @@ def customers_silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
 # --- gold --------------------------------------------------------------------------
 
 def build_order_fact(wh: Warehouse, versions: DataFrame, customer_versions: DataFrame) -> None:
-    """Silver customers, silver orders in two loads (history, then the later increment)
-    and the order fact upserted from silver; a second refresh with unchanged silver
-    leaves the fact as it is."""
+    """Silver customers and orders loaded, then the order fact upserted from silver."""
     stamp = run_time()
     flows.merge_customer_batch(wh, customer_versions, stamp)
-    cut = utc_instant(ORDER_INCREMENT_FROM)
-    flows.merge_order_batch(wh, versions.where(F.col("ingestion_timestamp") <= cut), stamp)
-    flows.merge_order_batch(wh, versions.where(F.col("ingestion_timestamp") > cut), stamp)
+    flows.merge_order_batch(wh, versions, stamp)
     flows.refresh_order_fact(wh)
 
 
