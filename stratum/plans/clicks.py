@@ -127,32 +127,33 @@ def sessions(fact: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Visitor sessions: a new one starts where the gap to the previous click exceeds
     ``gap_minutes`` (a gap of exactly that length stays in the session).
 
-    Sessionising needs each click's predecessor. Clicks are bucketed by visitor and UTC
-    hour; the predecessor of a bucket's first click is the last click of the visitor's
-    previous non-empty bucket, taken from per-bucket aggregates. Session numbers are a
-    running count of session starts: within the bucket plus the starts in earlier buckets
-    (again from per-bucket aggregates). A visitor with a large share of all clicks is thus
-    spread over many tasks, and the final per-session aggregation combines map-side.
+    Clicks are bucketed by visitor and UTC hour and sorted once within each bucket, which
+    gives every click's in-bucket predecessor and the running count of session starts
+    after the bucket's first click. Whether a bucket's first click starts a session, and
+    how many sessions began in the visitor's earlier buckets, come from one row per bucket.
+    A visitor with a large share of all clicks is thus spread over many tasks, and the
+    final per-session aggregation combines map-side.
     """
     gap = gap_minutes * 60 * 1_000_000
     ev = visitor_events(fact).select("customer_id", "kind", "event_timestamp",
                                      F.unix_micros("event_timestamp").alias("t"))
     ev = ev.withColumn("bucket", F.floor(F.col("t") / F.lit(MICROS_PER_HOUR)))
     in_bucket = Window.partitionBy("customer_id", "bucket").orderBy("t")
-    ev = ev.withColumn("prev_t", F.lag("t").over(in_bucket))
-    per_bucket = ev.groupBy("customer_id", "bucket").agg(F.max("t").alias("last_t"))
-    over_buckets = Window.partitionBy("customer_id").orderBy("bucket")
-    per_bucket = per_bucket.withColumn("before_t", F.lag("last_t").over(over_buckets))
-    ev = ev.join(per_bucket.select("customer_id", "bucket", "before_t"), ["customer_id", "bucket"])
-    prev = F.coalesce(F.col("prev_t"), F.col("before_t"))
-    ev = ev.withColumn("starts", (prev.isNull() | ((F.col("t") - prev) > F.lit(gap))).cast("int"))
-    ev = ev.withColumn("local_n", F.sum("starts").over(
+    prev_t = F.lag("t").over(in_bucket)
+    ev = ev.withColumn("inner_start", (prev_t.isNotNull() & ((F.col("t") - prev_t) > F.lit(gap))).cast("int"))
+    ev = ev.withColumn("inner_n", F.sum("inner_start").over(
         in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    starts = ev.groupBy("customer_id", "bucket").agg(F.sum("starts").alias("bucket_starts"))
-    starts = starts.withColumn("earlier", F.coalesce(F.sum("bucket_starts").over(
+    buckets = ev.groupBy("customer_id", "bucket").agg(
+        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.sum("inner_start").alias("inner"))
+    over_buckets = Window.partitionBy("customer_id").orderBy("bucket")
+    before_t = F.lag("last_t").over(over_buckets)
+    buckets = buckets.withColumn(
+        "first_start", (before_t.isNull() | ((F.col("first_t") - before_t) > F.lit(gap))).cast("int"))
+    buckets = buckets.withColumn("earlier", F.coalesce(F.sum(F.col("first_start") + F.col("inner")).over(
         over_buckets.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    ev = ev.join(starts.select("customer_id", "bucket", "earlier"), ["customer_id", "bucket"])
-    ev = ev.withColumn("session", F.col("earlier") + F.col("local_n"))
+    ev = ev.join(buckets.select("customer_id", "bucket", "first_start", "earlier"),
+                 ["customer_id", "bucket"])
+    ev = ev.withColumn("session", F.col("earlier") + F.col("first_start") + F.col("inner_n"))
     return (ev.groupBy("customer_id", "session")
             .agg(F.min("event_timestamp").alias("session_start"),
                  F.max("event_timestamp").alias("session_end"),
