@@ -78,3 +78,40 @@ def test_forecast_backtest_beats_the_overall_mean(spark, data_root):
     model_err = sum(abs(r["predicted_revenue"] - r["revenue"]) for r in joined)
     mean_err = sum(abs(mean - r["revenue"]) for r in joined)
     assert model_err <= mean_err * 1.1
+
+
+def test_approximate_jobs_stay_within_their_error_bounds(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    raw = RawInputs(spark, folder)
+    clicks = raw.click_events.where(F.col("customer_id").isNotNull() & F.col("event_timestamp").isNotNull())
+    exact = {r[0]: r[1] for r in clicks.groupBy(F.to_date("event_timestamp")).agg(
+        F.count_distinct("customer_id")).collect()}
+    approx = {r["event_date"]: r["approx_visitors"] for r in shop.approx_daily_unique_visitors(spark, folder).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+
+    fact = shop.fact_of(raw).where(F.col("amount").isNotNull())
+    amounts = {}
+    for r in fact.select(F.trunc("order_date", "month").alias("m"), "amount").collect():
+        amounts.setdefault(r["m"], []).append(r["amount"])
+    for r in shop.approx_order_amount_quantiles(spark, folder).collect():
+        values = sorted(amounts[r["month"]])
+        assert r["amounts"] == len(values)
+        for q, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            assert v in values
+            share = sum(x <= v for x in values) / len(values)
+            # Ranks are 1/n apart, so a month with few amounts can miss 0.01 by at most half a rank.
+            bound = max(0.01, 0.5 / len(values)) + 1e-9
+            assert abs(share - q) <= bound or values.count(v) > 1
+
+    from stratum.functions.text import folded
+    views = raw.click_events.dropDuplicates(["event_id"]).where(
+        (folded(F.col("event_type")) == "page_view") & F.col("product_id").isNotNull())
+    counts = {r[0]: r[1] for r in views.groupBy("product_id").count().collect()}
+    top = shop.approx_top_viewed_products(spark, folder).collect()
+    n = sum(counts.values())
+    twentieth = sorted(counts.values(), reverse=True)[min(20, len(counts)) - 1]
+    assert len(top) == min(20, len(counts))
+    for r in top:
+        assert abs(r["approx_views"] - counts[r["product_id"]]) <= 0.001 * n
+        assert counts[r["product_id"]] >= twentieth - 0.002 * n
