@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -79,9 +79,16 @@ def repeat_purchase_scores(fact: DataFrame, customers: DataFrame, cutoff: dt.dat
     labelled = (rows.join(repeat_labels(fact, cutoff, horizon_end), "customer_id", "left")
                 .fillna(0.0, ["label"]))
     train = labelled.where(~F.col("customer_id").endswith(holdout_suffix))
-    model = propensity_pipeline().fit(train)
-    scored = model.transform(labelled)
-    return scored.select("customer_id", vector_to_array("probability")[1].alias("score"))
+    fitted = propensity_pipeline().fit(train)
+    # Score from the fitted coefficients: the logistic of the linear predictor, written
+    # with built-in array functions. The classifier object itself keeps a training summary
+    # that refers to the session and is not meant to be shipped to tasks.
+    classifier = fitted.stages[-1]
+    weights = F.array(*[F.lit(float(w)) for w in classifier.coefficients.toArray()])
+    features = PipelineModel(fitted.stages[:-1]).transform(labelled)
+    linear = F.aggregate(F.zip_with(vector_to_array("features"), weights, lambda x, w: x * w),
+                         F.lit(float(classifier.intercept)), lambda acc, v: acc + v)
+    return features.select("customer_id", (F.lit(1.0) / (F.lit(1.0) + F.exp(-linear))).alias("score"))
 
 
 def daily_revenue(fact: DataFrame) -> DataFrame:
@@ -124,7 +131,12 @@ def revenue_forecast(fact: DataFrame, horizon_days: int = 28, history_days: int
     sd = model.summary.rootMeanSquaredError
     future = fact.sparkSession.range(1, horizon_days + 1).select(
         F.date_add(F.lit(last), F.col("id").cast("int")).alias("order_date"))
-    scored = model.transform(assembler.transform(_calendar_features(future, start)))
+    # Predict from the coefficients (the model object holds a session-bound summary).
+    weights = F.array(*[F.lit(float(w)) for w in model.coefficients.toArray()])
+    prediction = F.aggregate(F.zip_with(F.array(*[F.col(c) for c in FORECAST_FEATURES]), weights,
+                                        lambda x, w: x * w),
+                             F.lit(float(model.intercept)), lambda acc, v: acc + v)
+    scored = _calendar_features(future, start).withColumn("prediction", prediction)
     predicted = F.greatest(F.col("prediction"), F.lit(0.0))
     return scored.select(F.col("order_date").alias("forecast_date"), predicted.alias("predicted_revenue"),
                          F.greatest(F.col("prediction") - F.lit(1.96 * sd), F.lit(0.0)).alias("lower_revenue"),
