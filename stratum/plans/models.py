@@ -74,7 +74,7 @@ def repeat_purchase_scores(fact: DataFrame, customers: DataFrame, cutoff: dt.dat
                            horizon_end: dt.date, holdout_suffix: str = "7") -> DataFrame:
     """Score every past buyer's likelihood of ordering between ``cutoff`` and
     ``horizon_end``. Features use only facts before the cut-off; the model is trained on
-    buyers whose id does not end in ``holdout_suffix``, leaving those to judge it."""
+    buyers whose id does not end in ``holdout_suffix``, leaving those to evaluate it."""
     rows = _with_logs(buyer_features(fact, customers, cutoff))
     labelled = (rows.join(repeat_labels(fact, cutoff, horizon_end), "customer_id", "left")
                 .fillna(0.0, ["label"]))

@@ -1,4 +1,4 @@
-"""Reference SQL for the batch jobs, written for DuckDB over the raw tables.
+"""Expected-result SQL for the batch jobs, written for DuckDB over the raw tables.
 
 Each ``sql/<name>.sql`` file holds one SELECT named for what it computes. A first
 line ``-- needs: a, b`` names the blocks it reads; ``statement(name)`` inlines those

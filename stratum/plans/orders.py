@@ -44,7 +44,7 @@ def row_rule() -> Rule:
 
 
 def order_rules() -> list[Rule]:
-    """Rules judged on each order's kept version, in reporting order."""
+    """Rules checked on each order's kept version, in reporting order."""
     return [
         Rule("order_date_not_null", DROP, F.col("order_date").isNull()),
         Rule("customer_id_not_null", FAIL, F.col("customer_id").isNull()),
@@ -101,7 +101,7 @@ def quarantined_orders(versions: DataFrame) -> DataFrame:
 def quality_report(versions: DataFrame) -> DataFrame:
     """``(rule, action, violations)`` for all five order rules.
 
-    The row rule counts bronze rows without ``order_id``; the others count orders, judged
+    The row rule counts bronze rows without ``order_id``; the others count orders, checked
     on each order's kept version; the fail rules only count orders that were not dropped.
     """
     rows = standardize_buyer_column(versions)
