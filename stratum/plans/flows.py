@@ -85,7 +85,7 @@ def merge_order_batch(wh: Warehouse, batch: DataFrame, run_time: Column,
     if batch_id is not None:
         log = wh.spark.createDataFrame([(batch_id, k, int(v)) for k, v in report.items()],
                                        "batch_id long, rule string, violations long")
-        wh.replace_partitions(QUALITY_LOG, log, "batch_id", [batch_id], log.schema)
+        wh.replace_partitions(QUALITY_LOG, log, "batch_id", [batch_id], log.schema, reads_target=False)
     newest.unpersist()
     classified.unpersist()
     return report
@@ -174,7 +174,8 @@ def apply_product_extract(wh: Warehouse, extract: DataFrame, extract_date: dt.da
                           StructType([StructField("product_id", StringType()),
                                       StructField("distinct_listings", LongType()),
                                       StructField("snapshot_date", LAYER_TABLES["gold_dim_product"][0]
-                                                  ["effective_start_date"].dataType)]))
+                                                  ["effective_start_date"].dataType)]),
+                          reads_target=False)
 
 
 def fold_product_extracts(wh: Warehouse, snapshots: DataFrame, stepwise: bool = False) -> DataFrame:
@@ -271,7 +272,8 @@ def refresh_reports(wh: Warehouse, touched_months: Sequence[object],
         fact = order_fact_table(wh).where(month_start(F.col("order_date")).isin(months))
         for table, (period, build) in _report_builders(wh).items():
             rows = build(fact)
-            wh.replace_partitions(table, rows, period, months, _stored_schema(wh, table, rows))
+            wh.replace_partitions(table, rows, period, months, _stored_schema(wh, table, rows),
+                                  reads_target=False)
     days = [d for d in touched_days if d is not None]
     if days or None in touched_days:
         cond = F.col("event_date").isin(days) if days else F.lit(False)
@@ -279,7 +281,7 @@ def refresh_reports(wh: Warehouse, touched_months: Sequence[object],
             cond = cond | F.col("event_date").isNull()
         rows = clicks.daily_funnel(click_fact_table(wh).where(cond))
         wh.replace_partitions(FUNNEL, rows, "event_date", list(touched_days),
-                              _stored_schema(wh, FUNNEL, rows))
+                              _stored_schema(wh, FUNNEL, rows), reads_target=False)
 
 
 def _stored_schema(wh: Warehouse, table: str, rows: DataFrame) -> StructType:

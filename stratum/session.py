@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every warehouse job relies on: UTC dates, adaptive execution with
-# skew-join splitting, and partition-level overwrite for table rewrites.
+# skew-join splitting, and runtime filters for key lookups.
 WAREHOUSE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -21,6 +21,9 @@ WAREHOUSE_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64MB",
+    # A merge looks up a batch's keys in a large stored table; a runtime bloom filter built
+    # from the small side drops non-matching stored rows before the shuffle.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
 }
 
 

@@ -205,13 +205,18 @@ class Warehouse:
         writer.parquet(self.path(table))
 
     def replace_partitions(self, table: str, rows: DataFrame, partition_col: str,
-                           touched: Sequence[object], schema: StructType | None = None) -> None:
-        """Make the touched partitions hold exactly ``rows`` (which must lie in them)."""
+                           touched: Sequence[object], schema: StructType | None = None,
+                           reads_target: bool = True) -> None:
+        """Make the touched partitions hold exactly ``rows`` (which must lie in them).
+
+        When ``rows`` are computed from the table itself (``reads_target``), a reliable
+        checkpoint first cuts that lineage so the table's folder can be overwritten.
+        """
         if schema is None:
             schema = LAYER_TABLES[table][0]
-        # The new contents usually derive from the table itself; a reliable checkpoint
-        # cuts that lineage so the table's folder can be overwritten.
-        staged = rows.select(*schema.fieldNames()).checkpoint()
+        staged = rows.select(*schema.fieldNames())
+        if reads_target:
+            staged = staged.checkpoint()
         # The partitions actually written are observed during the write itself.
         seen = Observation()
         (staged.observe(seen, F.collect_set(partition_col).alias("parts"))
