@@ -19,8 +19,6 @@ LATE_AFTER_MICROS = MICROS_PER_DAY
 # Arrival-delay buckets of click events: label and lower bound in hours, in order.
 DELAY_BUCKETS = [("under_2h", 0), ("2h_to_1d", 2), ("1d_to_7d", 24), ("over_7d", 168)]
 
-LANDING_ORDERS_PREFIX = "landing/erp/orders/"
-
 
 def source_freshness(orders: DataFrame, customers: DataFrame, clicks: DataFrame) -> DataFrame:
     """Per source: rows, newest source and load times, late and untimed rows."""
