@@ -401,3 +401,29 @@ def product_listing_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Products rejected from an extract for conflicting listings within it."""
     _, rejected = products.accepted_listings(_inputs(spark, folder).product_snapshots)
     return rejected.select("snapshot_date", "product_id", "distinct_listings")
+
+
+def customer_dimension_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer version valid for each customer on a given day (zero-length versions
+    are valid on no day)."""
+    dim = customers.customer_dimension(_inputs(spark, folder).customer_versions)
+    return versions_as_of(dim, F.lit(AS_OF_DAY)).select(
+        "customer_id", "name", "region", "customer_segment", "effective_start_date")
+
+
+def revenue_restatement_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category and month, revenue as of each order's date against revenue under the
+    products' current categories, and the difference a restated report would show."""
+    raw = _inputs(spark, folder)
+    fact, dim = fact_of(raw), product_dim_of(raw)
+    as_of = reports.revenue_by_category(fact, dim, how="left").select(
+        "category", "month", F.col("total_revenue").alias("point_in_time_revenue")).alias("a")
+    current = reports.revenue_by_current_category(fact, dim).select(
+        "category", "month", F.col("total_revenue").alias("current_category_revenue")).alias("c")
+    both = as_of.join(current, [F.col("a.category").eqNullSafe(F.col("c.category")),
+                                F.col("a.month") == F.col("c.month")], "full_outer")
+    return both.select(F.coalesce(F.col("a.category"), F.col("c.category")).alias("category"),
+                       F.coalesce(F.col("a.month"), F.col("c.month")).alias("month"),
+                       "point_in_time_revenue", "current_category_revenue",
+                       (F.coalesce("current_category_revenue", F.lit(0.0))
+                        - F.coalesce("point_in_time_revenue", F.lit(0.0))).alias("restatement"))
