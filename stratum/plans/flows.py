@@ -20,6 +20,7 @@ from stratum.functions.dates import month_start, utc_date
 from stratum.operators.dedup import earliest, latest
 from stratum.operators.quality import violations
 from stratum.plans import clicks, customers, facts, orders, products, reports
+from stratum.sources.landing import folder_has_files
 from stratum.sources.layers import LAYER_TABLES, Warehouse, conform
 
 ORDER_BUCKETS = 16
@@ -285,7 +286,11 @@ def refresh_reports(wh: Warehouse, touched_months: Sequence[object],
 
 
 def _stored_schema(wh: Warehouse, table: str, rows: DataFrame) -> StructType:
-    return wh.read(table).schema if wh.has_data(table) else rows.schema
+    """The stored table's schema, or that of the new rows while it holds no data file
+    (an empty partitioned write leaves none)."""
+    if folder_has_files(wh.spark, wh.path(table)):
+        return wh.read(table).schema
+    return rows.schema
 
 
 def stored_report(wh: Warehouse, table: str, columns: Sequence[str]) -> DataFrame:

@@ -161,3 +161,31 @@ def test_extract_lands_once_and_advances_the_mark(spark, data_root):
     assert jobs.extract_orders(wh, raw.order_versions, wh.read(jobs.WATERMARKS), RUN_DATE, later) is None
     assert {r["source_name"]: tuple(r) for r in wh.read(jobs.WATERMARKS).collect()} == {
         k: tuple(v) for k, v in marks.items()}
+
+
+def test_moving_a_months_only_order_empties_that_month_everywhere(spark):
+    from stratum.plans import reports
+    wh = warehouse(spark)
+    run = utc_instant(T0)
+    customers_in = spark.createDataFrame(
+        [("C1", "n", "e", "p", "EMEA", "consumer", T0, T0)],
+        "customer_id string, name string, email string, phone string, region string, "
+        "customer_segment string, updated_at timestamp, ingestion_timestamp timestamp")
+    flows.merge_customer_batch(wh, customers_in, run)
+    first = [("O1", "C1", "P1", "2025-01-15", 10.0, "paid", T0, "f1", T0),
+             ("O2", "C1", "P1", "2025-02-10", 5.0, "paid", T0, "f1", T0)]
+    flows.merge_order_batch(wh, _bronze(spark, first), run)
+    flows.refresh_order_fact(wh)
+    flows.materialize_reports(wh)
+    assert {r["month"] for r in wh.read(flows.REGION).collect()} == {dt.date(2025, 1, 1), dt.date(2025, 2, 1)}
+    moved = [("O1", "C1", "P1", "2025-02-20", 10.0, "shipped", T0 + dt.timedelta(days=1), "f2", T0)]
+    flows.merge_order_batch(wh, _bronze(spark, moved), run)
+    changed = flows.silver_orders_table(wh).where(F.col("order_id") == "O1")
+    touched = flows.refresh_order_fact(wh, changed)
+    assert touched == [dt.date(2025, 1, 1), dt.date(2025, 2, 1)]
+    flows.refresh_reports(wh, touched)
+    fact = wh.read("gold_fact_orders").collect()
+    assert sorted((r["order_id"], r["order_month"]) for r in fact) == [
+        ("O1", dt.date(2025, 2, 1)), ("O2", dt.date(2025, 2, 1))]
+    stored = sorted(tuple(r) for r in flows.stored_report(wh, flows.REGION, reports.REGION_COLUMNS).collect())
+    assert stored == [("EMEA", dt.date(2025, 2, 1), 15.0, 2, 1)]
