@@ -294,8 +294,9 @@ def nightly_run(wh: Warehouse, bronze_history: DataFrame, source_orders: DataFra
                 customer_versions: DataFrame, snapshots: DataFrame, landing_root: str,
                 click_root: str, run_date: dt.date, run_time_: dt.datetime) -> DataFrame:
     """The daily run: order extract and click ingest, bronze load of every landed order
-    folder, silver by stream, product dimension, customers, order and click facts and the
-    three stored reports. Returns the stored row count of every table it maintains."""
+    folder, silver by stream, product dimension, customers and the customer dimension,
+    order and click facts and the three stored reports. Returns the stored row count of
+    every table it maintains."""
     stamp = utc_instant(run_time_)
     if not wh.has_data("bronze_orders"):
         # A new warehouse starts from the bronze history delivered so far.
@@ -311,11 +312,15 @@ def nightly_run(wh: Warehouse, bronze_history: DataFrame, source_orders: DataFra
                                  stamp, max_files_per_batch=None)
     flows.fold_product_extracts(wh, snapshots)
     load_customers(wh, customer_versions, wh.read(WATERMARKS), run_time_)
+    # The customer dimension is rebuilt from the whole bronze customer history: one
+    # windowed pass per customer over its versions.
+    wh.overwrite("gold_dim_customer",
+                 conform(customers.customer_dimension(wh.read("bronze_customers")), "gold_dim_customer"))
     flows.refresh_order_fact(wh)
     flows.merge_click_batch(wh, wh.spark.read.parquet(wh.path("bronze_clickstream_events")))
     flows.materialize_reports(wh)
     tables = ["bronze_orders", "bronze_clickstream_events", "bronze_customers", "silver_orders",
-              flows.QUARANTINE, "silver_customers", "gold_dim_product", "gold_fact_orders",
+              flows.QUARANTINE, "silver_customers", "gold_dim_product", "gold_dim_customer", "gold_fact_orders",
               "gold_fact_clickstream", flows.CATEGORY, flows.REGION, flows.FUNNEL]
     counts = None
     for t in tables:
