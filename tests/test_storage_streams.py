@@ -189,3 +189,15 @@ def test_moving_a_months_only_order_empties_that_month_everywhere(spark):
         ("O1", dt.date(2025, 2, 1)), ("O2", dt.date(2025, 2, 1))]
     stored = sorted(tuple(r) for r in flows.stored_report(wh, flows.REGION, reports.REGION_COLUMNS).collect())
     assert stored == [("EMEA", dt.date(2025, 2, 1), 15.0, 2, 1)]
+
+
+def test_conform_rejects_null_in_required_columns(spark):
+    import pytest
+    from stratum.sources.layers import conform
+    good = spark.createDataFrame([("O1", "C1", None, dt.date(2025, 1, 1), None, None, None, dt.date(2025, 1, 1))],
+                                 "order_id string, customer_id string, product_id string, order_date date, "
+                                 "amount double, order_status string, region string, order_month date")
+    assert conform(good, "gold_fact_orders").count() == 1
+    bad = good.withColumn("customer_id", F.lit(None).cast("string"))
+    with pytest.raises(Exception, match="gold_fact_orders.customer_id"):
+        conform(bad, "gold_fact_orders").collect()
