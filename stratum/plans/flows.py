@@ -293,7 +293,19 @@ def _stored_schema(wh: Warehouse, table: str, rows: DataFrame) -> StructType:
     return rows.schema
 
 
+# Column types of the stored reports, for reading one back while it holds no data file.
+REPORT_SCHEMAS = {
+    CATEGORY: "category string, month date, total_revenue double, order_count bigint",
+    REGION: "region string, month date, total_revenue double, order_count bigint, unique_customers bigint",
+    FUNNEL: "event_date date, event_type string, unique_users bigint, event_count bigint",
+    HOURLY: "window_start timestamp, event_type string, events bigint, visitors bigint",
+}
+
+
 def stored_report(wh: Warehouse, table: str, columns: Sequence[str]) -> DataFrame:
+    """A stored report read back; an empty report (no data file written) reads as empty."""
+    if not folder_has_files(wh.spark, wh.path(table)) and table in REPORT_SCHEMAS:
+        return wh.spark.createDataFrame([], REPORT_SCHEMAS[table]).select(*columns)
     return wh.read(table).select(*columns)
 
 

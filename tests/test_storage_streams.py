@@ -201,3 +201,12 @@ def test_conform_rejects_null_in_required_columns(spark):
     bad = good.withColumn("customer_id", F.lit(None).cast("string"))
     with pytest.raises(Exception, match="gold_fact_orders.customer_id"):
         conform(bad, "gold_fact_orders").collect()
+
+
+def test_empty_stored_report_reads_as_empty(spark):
+    from stratum.plans import reports
+    wh = warehouse(spark)
+    empty = spark.createDataFrame([], flows.REPORT_SCHEMAS[flows.REGION])
+    wh.overwrite(flows.REGION, empty, ["month"])
+    back = flows.stored_report(wh, flows.REGION, reports.REGION_COLUMNS)
+    assert back.count() == 0 and back.columns == reports.REGION_COLUMNS
