@@ -18,8 +18,8 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = links.where("a != b").select(F.greatest("a", "b").alias("a"),
                                          F.least("a", "b").alias("b")).distinct()
-    before = None
-    while True:
+    done = False
+    while not done:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("low"))
         edges = (both.where("b > a").join(lowest, "a")
@@ -29,10 +29,11 @@ def components(links: DataFrame) -> DataFrame:
                  .select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .unionByName(lowest.select("a", F.col("low").alias("b"))).distinct())
         edges = stored(edges, "edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if now == before or not now[0]:
-            break
-        before = now
+        # Stars: no node hangs on two others, and none that hangs on another holds any itself.
+        ends = (edges.select(F.col("a").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds"))
+                .unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("hangs"), F.lit(1).alias("holds"))))
+        done = (ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+                .where("hangs + holds > 1").isEmpty())
     return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")))
             .distinct())

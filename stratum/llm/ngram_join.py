@@ -205,8 +205,8 @@ def similar_groups(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     n, total = rows.agg(F.count("*"), F.sum("n_shingles")).first()
     # Each document has its own size in shingles, so at most FREQUENT times their mean size are as frequent.
     frequent = (seen.where("copies IS NOT NULL").groupBy("set_id").agg(F.sum("copies").alias("copies"))
-                .where(F.col("copies") >= max(8, n / FREQUENT)).select("set_id").toPandas()["set_id"])
-    frequent = np.sort(frequent.to_numpy(np.int64).view(np.uint64))
+                .where(F.col("copies") >= max(8, n / FREQUENT)).select("set_id").collect())
+    frequent = np.sort(np.array([r["set_id"] for r in frequent], np.int64).view(np.uint64))
     fragments = max(1, -(-(total or 0) // FRAGMENT_ITEMS))
 
     sets = stored(
@@ -246,7 +246,9 @@ def similar_groups(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
             .where((F.col("a") < F.col("b")) & (F.col("x_component") != F.col("y_component")) & _possible(threshold)
                    & ((100 + threshold) * apart <= (100 - threshold) * (F.col("x_size") + F.col("y_size"))))
             .select("a", "b").distinct())
-    met = components(links.unionByName(_linked(rest, sets, threshold)))
+    more = stored(_linked(rest, sets, threshold), "more-links")
+    if not more.isEmpty():
+        met = components(met.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     named = (rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("low"))
              .join(met, F.col("set_id") == F.col("node"), "left")
@@ -261,6 +263,6 @@ def keep_one_of_each(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """``docs`` with one document of each group of similar ones, the one with the smallest
     doc_id. Rows that repeat a doc_id count as one document. Rows without one all stay."""
     groups = similar_groups(docs, threshold)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept")).distinct()
-    kept = docs.join(first, F.col("doc_id").cast("long") == F.col("kept"), "left_semi").dropDuplicates(["doc_id"])
+    first = groups.where("doc_id = component_id").select("doc_id").distinct()
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.unionByName(docs.where("doc_id IS NULL"))
