@@ -25,7 +25,10 @@ WATERMARK_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of an instant (NULL stays NULL)."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    micros = F.unix_micros(ts)
+    # Whole days are taken off first: a quotient of large numbers rounds up at the last microsecond.
+    days = (micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)
+    return F.date_from_unix_date(F.round(days).cast("int"))
 
 
 def utc_hour_start(ts: Column) -> Column:

@@ -4,10 +4,8 @@ These are transformations, not access control: anyone who can read the underlyin
 files bypasses them. Serve readers through the views built here.
 
 Per-reader views take the reader's groups and region as arguments. The multi-reader
-forms take an entitlement table (one row per reader). It is an access list, so its
-size is checked against ``max_readers`` and it is shipped to tasks as a literal;
-each table row is then expanded to the readers entitled to it with a narrow
-``explode``, with no join and no shuffle.
+forms take an entitlement table (one row per reader) of any size and join it on what a
+reader may see.
 """
 
 from __future__ import annotations
@@ -20,8 +18,6 @@ from pyspark.sql import functions as F
 from stratum.functions.masks import (EMAIL_MASK_SUFFIX, GLOBAL_GROUP, PHONE_MASK, PII_GROUP,
                                     mask_email, mask_phone)
 
-MAX_READERS = 10_000
-
 
 def mask_customers(customers: DataFrame, reader_groups: Sequence[str] | None) -> DataFrame:
     """Customers as one reader sees them: e-mail and phone masked unless in the PII group."""
@@ -40,40 +36,30 @@ def filter_regions(facts: DataFrame, reader_region: str | None,
     return facts.where(F.col(column) == F.lit(reader_region))
 
 
-def _readers_literal(readers: DataFrame, max_readers: int) -> Column:
-    rows = readers.select("reader", "region", "groups").limit(max_readers + 1).collect()
-    if len(rows) > max_readers:
-        raise ValueError(f"entitlement table holds more than {max_readers} readers")
-    items = []
-    for r in rows:
-        groups = list(r["groups"] or [])
-        items.append(F.struct(F.lit(r["reader"]).alias("reader"),
-                              F.lit(r["region"]).cast("string").alias("region"),
-                              F.lit(PII_GROUP in groups).alias("pii"),
-                              F.lit(GLOBAL_GROUP in groups).alias("global")))
-    if not items:
-        return F.array().cast("array<struct<reader:string,region:string,pii:boolean,global:boolean>>")
-    return F.array(*items)
-
-
-def mask_customers_for_readers(customers: DataFrame, readers: DataFrame,
-                               max_readers: int = MAX_READERS) -> DataFrame:
-    """One row per (reader, customer) with each reader's masks applied."""
-    expanded = customers.select("*", F.explode(_readers_literal(readers, max_readers)).alias("_rd"))
-    allowed = F.col("_rd.pii")
-    return expanded.select(F.col("_rd.reader").alias("reader"),
-                           *[mask_email(F.col(c), allowed).alias(c) if c == "email"
-                             else mask_phone(F.col(c), allowed).alias(c) if c == "phone"
-                             else F.col(c) for c in customers.columns])
-
-
-def filter_regions_for_readers(facts: DataFrame, readers: DataFrame, column: str = "region",
-                               max_readers: int = MAX_READERS) -> DataFrame:
-    """One row per (reader, fact the reader may see)."""
-    entitled = F.filter(_readers_literal(readers, max_readers),
-                        lambda r: r["global"] | (r["region"] == F.col(column)))
-    expanded = facts.select("*", F.explode(entitled).alias("_rd"))
-    return expanded.select(F.col("_rd.reader").alias("reader"), *facts.columns)
+def mask_customers_for_readers(customers: DataFrame, readers: DataFrame) -> DataFrame:
+    """One row per (reader, customer) with each reader's masks applied.
+
+    A customer has two forms, plain and masked; each reader is joined to the one due to them.
+    """
+    plain = F.explode(F.array(F.lit(True), F.lit(False)))
+    forms = customers.withColumn("_plain", plain)
+    forms = forms.withColumns({"email": mask_email(F.col("email"), F.col("_plain")),
+                               "phone": mask_phone(F.col("phone"), F.col("_plain"))})
+    may = readers.select("reader", F.coalesce(F.array_contains("groups", PII_GROUP), F.lit(False)).alias("_plain"))
+    return forms.join(may, "_plain").select("reader", *customers.columns)
+
+
+def filter_regions_for_readers(facts: DataFrame, readers: DataFrame, column: str = "region") -> DataFrame:
+    """One row per (reader, fact the reader may see).
+
+    A fact is offered under its region and to the readers of all regions; each reader takes one.
+    """
+    everything = F.coalesce(F.array_contains("groups", GLOBAL_GROUP), F.lit(False))
+    scope = lambda all_, region: F.struct(all_.alias("all"), region.alias("region"))
+    sees = readers.select("reader", F.when(everything, scope(F.lit(True), F.lit("")))
+                          .when(F.col("region").isNotNull(), scope(F.lit(False), F.col("region"))).alias("_scope"))
+    offers = F.explode(F.array(scope(F.lit(True), F.lit("")), scope(F.lit(False), F.col(column))))
+    return facts.withColumn("_scope", offers).join(sees, "_scope").select("reader", *facts.columns)
 
 
 def register_sql_policies(spark, reader_region: str | None, reader_groups: Sequence[str] | None) -> None:

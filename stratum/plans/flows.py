@@ -69,7 +69,7 @@ def merge_order_batch(wh: Warehouse, batch: DataFrame, run_time: Column,
     # Counting the rules materializes the classified rows once for both writes below.
     report = {r["rule"]: r["violations"] for r in violations(
         orders.standardize_buyer_column(batch), [orders.row_rule()]).union(
-        violations(classified, orders.order_rules())).collect()}
+        violations(classified, orders.gated_rules())).collect()}
     silver_rows = orders.to_silver(classified, run_time).withColumn(
         "order_month", month_start(F.col("order_date")))
     rejects = (classified.where(F.col("status") != orders.LOADED)
@@ -142,13 +142,21 @@ def silver_customers_table(wh: Warehouse) -> DataFrame:
 
 # --- gold order fact ---------------------------------------------------------------
 
-def refresh_order_fact(wh: Warehouse, changed_orders: DataFrame | None = None) -> list[object]:
-    """Upsert silver orders (all, or just ``changed_orders``) into the order fact with the
-    buyer's region; returns the months rewritten (before and after the change)."""
-    source = changed_orders if changed_orders is not None else silver_orders_table(wh)
-    rows = facts.with_partition(facts.order_fact(source, silver_customers_table(wh)))
-    return wh.upsert_partitions("gold_fact_orders", conform(rows, "gold_fact_orders"),
-                                ["order_id"], "order_month")
+def refresh_order_fact(wh: Warehouse, order_ids: DataFrame | None = None) -> list[object]:
+    """Make the order fact follow silver, for all orders or just ``order_ids``, with the
+    buyer's region: an order that left silver leaves the fact. Returns the months rewritten
+    (before and after the change)."""
+    silver, fact = silver_orders_table(wh), wh.read("gold_fact_orders").select("order_id")
+    if order_ids is not None:
+        order_ids = order_ids.select("order_id").distinct()
+        silver, fact = (t.join(order_ids, "order_id", "left_semi") for t in (silver, fact))
+    rows = conform(facts.with_partition(facts.order_fact(silver, silver_customers_table(wh))), "gold_fact_orders")
+    gone = fact.join(silver.select("order_id"), "order_id", "left_anti").checkpoint()
+    touched = wh.upsert_partitions("gold_fact_orders", rows, ["order_id"], "order_month")
+    if not gone.isEmpty():
+        none = wh.spark.createDataFrame([], rows.schema)
+        touched += wh.upsert_partitions("gold_fact_orders", none, ["order_id"], "order_month", delete_keys=gone)
+    return list(dict.fromkeys(touched))
 
 
 def order_fact_table(wh: Warehouse) -> DataFrame:
@@ -203,6 +211,22 @@ def fold_product_extracts(wh: Warehouse, snapshots: DataFrame, stepwise: bool =
     return wh.read("gold_dim_product")
 
 
+def last_product_change(wh: Warehouse) -> dt.date | None:
+    return wh.read("gold_dim_product").agg(F.max("effective_start_date")).first()[0]
+
+
+def months_of_changed_products(wh: Warehouse, since: dt.date | None) -> list[object]:
+    """Months of the order fact that hold orders, placed after ``since``, of products whose
+    version opened or closed after it: their category may differ from what reports hold."""
+    if since is None:
+        return []
+    changed = wh.read("gold_dim_product").where(
+        (F.col("effective_start_date") > F.lit(since)) | (F.col("effective_end_date") > F.lit(since)))
+    fact = wh.read("gold_fact_orders").where(F.col("order_date") >= F.lit(since))
+    found = fact.join(changed.select("product_id"), "product_id", "left_semi").select("order_month").distinct()
+    return [r[0] for r in found.collect()]
+
+
 def replace_catalog(wh: Warehouse, snapshots: DataFrame) -> DataFrame:
     """Load each complete extract in date order, each replacing silver products."""
     dates = sorted(r[0] for r in snapshots.select("snapshot_date").distinct().collect())
@@ -230,6 +254,13 @@ def merge_click_batch(wh: Warehouse, batch: DataFrame) -> list[object]:
                                 ["event_id"], "event_date")
 
 
+def days_of_clicks(wh: Warehouse, batch: DataFrame) -> set[object]:
+    """Event days of a batch's clicks, and those under which the fact holds the same events."""
+    stored = wh.read("gold_fact_clickstream").join(batch.select("event_id"), "event_id", "left_semi")
+    days = batch.select(utc_date(F.col("event_timestamp")).alias("event_date")).union(stored.select("event_date"))
+    return {r[0] for r in days.distinct().collect()}
+
+
 def click_fact_table(wh: Warehouse) -> DataFrame:
     return wh.read("gold_fact_clickstream").select(*clicks.FACT_COLUMNS)
 
@@ -270,7 +301,7 @@ def refresh_reports(wh: Warehouse, touched_months: Sequence[object],
     period left without facts disappears. Equal to a full recompute."""
     months = [m for m in touched_months if m is not None]
     if months:
-        fact = order_fact_table(wh).where(month_start(F.col("order_date")).isin(months))
+        fact = wh.read("gold_fact_orders").where(F.col("order_month").isin(months)).drop("order_month")
         for table, (period, build) in _report_builders(wh).items():
             rows = build(fact)
             wh.replace_partitions(table, rows, period, months, _stored_schema(wh, table, rows),

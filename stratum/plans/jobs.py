@@ -82,12 +82,18 @@ def load_landing_to_bronze(wh: Warehouse, landing_dir: str, run_time_: dt.dateti
     counted while writing."""
     if not landing.folder_has_files(wh.spark, landing_dir):
         return 0
-    lines = landing.numbered_lines(wh.spark, landing_dir).persist()
+    lines = landing.numbered_lines(wh.spark, landing_dir)
+    # A file is loaded once, also when its folder is offered again.
+    for table, column in (("bronze_orders", "source_file_path"), ("bronze_orders_quarantine", "file_path")):
+        if landing.folder_has_files(wh.spark, wh.path(table)):
+            known = wh.read(table).select(F.col(column).alias("file_path")).distinct()
+            lines = lines.join(known, "file_path", "left_anti")
+    # Both writes below read these lines; the first one changes what counts as known.
+    lines = lines.checkpoint()
     good, bad = landing.parse_order_lines(lines, utc_instant(run_time_))
     loaded = Observation()
     wh.append("bronze_orders", good.observe(loaded, F.count(F.lit(1)).alias("rows")))
     wh.append("bronze_orders_quarantine", bad)
-    lines.unpersist()
     return int(loaded.get["rows"])
 
 
@@ -101,15 +107,16 @@ def silver_orders_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_customers(wh: Warehouse, versions: DataFrame, watermarks: DataFrame,
                    run_time_: dt.datetime) -> DataFrame:
-    """Bring silver customers up to date: rows up to the stored 'customers' watermark form
-    the initial load, rows past it are the increment; both are appended to bronze, upserted
-    with recency, and the watermark advances to the greatest loaded ``updated_at``."""
+    """Bring silver customers up to date: rows past the stored 'customers' watermark are the
+    increment, and an empty warehouse first gets the rows up to it; they are appended to
+    bronze, upserted with recency, and the watermark advances to the greatest loaded
+    ``updated_at``."""
     mark = extract.mark_of(watermarks, "customers")
     cols = ["customer_id", *customers.ATTRIBUTES, "updated_at", "ingestion_timestamp"]
     initial = versions.where(~F.coalesce(F.col("updated_at") > mark, F.lit(False))).select(*cols)
     increment = extract.changed_since(versions, mark).select(*cols)
     stamp = utc_instant(run_time_)
-    for part in (initial, increment):
+    for part in ([increment] if wh.has_data("bronze_customers") else [initial, increment]):
         wh.append("bronze_customers", part)
         flows.merge_customer_batch(wh, part, stamp)
     newest = extract.landed_max(increment)
@@ -232,14 +239,12 @@ def run_order_flow(wh: Warehouse, source_orders: DataFrame, snapshots: DataFrame
         load_landing_to_bronze(wh, landed_folder(wh, run_date, run_time_), run_time_)
     batches.silver_orders_stream(wh, wh.path("bronze_orders"), f"{wh.root}/_checkpoints/silver_orders",
                                  stamp, max_files_per_batch=None)
-    if not wh.has_data("gold_dim_product"):
-        flows.fold_product_extracts(wh, snapshots)
+    since = flows.last_product_change(wh)
+    flows.fold_product_extracts(wh, snapshots)
     flows.merge_customer_batch(wh, customer_versions, stamp)
     touched = flows.refresh_order_fact(wh)
-    if wh.has_data(flows.REGION):
-        flows.refresh_reports(wh, touched)
-    else:
-        flows.materialize_reports(wh)
+    if not flows.materialize_reports(wh):
+        flows.refresh_reports(wh, {*touched, *flows.months_of_changed_products(wh, since)})
 
 
 def orders_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,9 +288,7 @@ def refresh_after_landing(wh: Warehouse, versions: DataFrame, customer_versions:
     load_landing_to_bronze(wh, landing_root, run_time_)
     new_rows = _loaded_at(wh, run_time_)
     flows.merge_order_batch(wh, new_rows, stamp)
-    changed = (flows.silver_orders_table(wh)
-               .join(new_rows.select("order_id").distinct(), "order_id", "left_semi"))
-    touched = flows.refresh_order_fact(wh, changed)
+    touched = flows.refresh_order_fact(wh, new_rows)
     flows.refresh_reports(wh, touched)
     return touched
 
@@ -301,7 +304,8 @@ def nightly_run(wh: Warehouse, bronze_history: DataFrame, source_orders: DataFra
     if not wh.has_data("bronze_orders"):
         # A new warehouse starts from the bronze history delivered so far.
         wh.append("bronze_orders", conform(bronze_history, "bronze_orders"))
-    landed = extract_orders(wh, source_orders.select(*orders.SOURCE_COLUMNS), watermarks, run_date, run_time_)
+    marks = wh.read(WATERMARKS) if wh.has_data(WATERMARKS) else watermarks
+    landed = extract_orders(wh, source_orders.select(*orders.SOURCE_COLUMNS), marks, run_date, run_time_)
     files.ingest_files(wh.spark, click_root, wh.path("bronze_clickstream_events"),
                        f"{wh.root}/_checkpoints/click_ingest", landing.schema_path(wh.root, "clickstream"),
                        clicks.EVENT_COLUMNS, run_time=run_time_, timestamp_columns=("event_timestamp",))
@@ -310,15 +314,19 @@ def nightly_run(wh: Warehouse, bronze_history: DataFrame, source_orders: DataFra
         load_landing_to_bronze(wh, landed_folder(wh, run_date, run_time_), run_time_)
     batches.silver_orders_stream(wh, wh.path("bronze_orders"), f"{wh.root}/_checkpoints/silver_orders",
                                  stamp, max_files_per_batch=None)
+    since = flows.last_product_change(wh)
     flows.fold_product_extracts(wh, snapshots)
     load_customers(wh, customer_versions, wh.read(WATERMARKS), run_time_)
     # The customer dimension is rebuilt from the whole bronze customer history: one
     # windowed pass per customer over its versions.
     wh.overwrite("gold_dim_customer",
                  conform(customers.customer_dimension(wh.read("bronze_customers")), "gold_dim_customer"))
-    flows.refresh_order_fact(wh)
-    flows.merge_click_batch(wh, wh.spark.read.parquet(wh.path("bronze_clickstream_events")))
-    flows.materialize_reports(wh)
+    months = flows.refresh_order_fact(wh)
+    days: set = set()
+    batches.click_fact_stream(wh, wh.path("bronze_clickstream_events"), f"{wh.root}/_checkpoints/click_fact",
+                              max_files_per_batch=None, on_days=days.update)
+    if not flows.materialize_reports(wh):
+        flows.refresh_reports(wh, {*months, *flows.months_of_changed_products(wh, since)}, list(days))
     tables = ["bronze_orders", "bronze_clickstream_events", "bronze_customers", "silver_orders",
               flows.QUARANTINE, "silver_customers", "gold_dim_product", "gold_dim_customer", "gold_fact_orders",
               "gold_fact_clickstream", flows.CATEGORY, flows.REGION, flows.FUNNEL]

@@ -112,19 +112,18 @@ def _calendar_features(df: DataFrame, origin: dt.date) -> DataFrame:
 FORECAST_FEATURES = ["t", *[f"dow_{i}" for i in range(2, 8)], *[f"m_{i}" for i in range(2, 13)]]
 
 
-def revenue_forecast(fact: DataFrame, horizon_days: int = 28, history_days: int = 730) -> DataFrame:
+def revenue_forecast(fact: DataFrame, horizon_days: int = 28) -> DataFrame:
     """Daily revenue for the ``horizon_days`` after the last order date.
 
-    A linear model of trend, weekday and month effects fitted to the last
-    ``history_days`` of daily revenue; the interval is +- 1.96 residual sd.
+    A linear model of trend, weekday and month effects fitted to all
+    daily revenue; the interval is +- 1.96 residual sd.
     """
     series = daily_revenue(fact)
-    last = series.agg(F.max("order_date")).first()[0]
+    start, last = series.agg(F.min("order_date"), F.max("order_date")).first()
     if last is None:
         return fact.sparkSession.createDataFrame(
             [], "forecast_date date, predicted_revenue double, lower_revenue double, upper_revenue double")
-    start = last - dt.timedelta(days=history_days - 1)
-    train = _calendar_features(series.where(F.col("order_date") >= F.lit(start)), start)
+    train = _calendar_features(series, start)
     assembler = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features")
     model = LinearRegression(featuresCol="features", labelCol="revenue", regParam=0.1).fit(
         assembler.transform(train))

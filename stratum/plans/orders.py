@@ -98,6 +98,12 @@ def quarantined_orders(versions: DataFrame) -> DataFrame:
     return classify(newest_versions(versions)).where(F.col("status") == QUARANTINED)
 
 
+def gated_rules() -> list[Rule]:
+    """The order rules for counting: the fail rules leave out orders that are dropped anyway."""
+    drop_rule, *fail_rules = order_rules()
+    return [drop_rule, *(Rule(r.name, r.action, ~drop_rule.broken & r.broken) for r in fail_rules)]
+
+
 def quality_report(versions: DataFrame) -> DataFrame:
     """``(rule, action, violations)`` for all five order rules.
 
@@ -106,8 +112,5 @@ def quality_report(versions: DataFrame) -> DataFrame:
     """
     rows = standardize_buyer_column(versions)
     by_row = violations(rows, [row_rule()])
-    drop_rule, *fail_rules = order_rules()
-    kept = newest_versions(versions)
-    gated = [Rule(r.name, r.action, ~drop_rule.broken & r.broken) for r in fail_rules]
-    by_order = violations(kept, [drop_rule, *gated])
+    by_order = violations(newest_versions(versions), gated_rules())
     return by_row.unionByName(by_order)

@@ -425,5 +425,6 @@ def revenue_restatement_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return both.select(F.coalesce(F.col("a.category"), F.col("c.category")).alias("category"),
                        F.coalesce(F.col("a.month"), F.col("c.month")).alias("month"),
                        "point_in_time_revenue", "current_category_revenue",
-                       (F.coalesce("current_category_revenue", F.lit(0.0))
-                        - F.coalesce("point_in_time_revenue", F.lit(0.0))).alias("restatement"))
+                       (F.coalesce("current_category_revenue", F.lit(0.0)).cast("decimal(18,2)")
+                        - F.coalesce("point_in_time_revenue", F.lit(0.0)).cast("decimal(18,2)"))
+                       .cast("double").alias("restatement"))

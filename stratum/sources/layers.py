@@ -219,11 +219,12 @@ class Warehouse:
             staged = staged.checkpoint()
         # The partitions actually written are observed during the write itself.
         seen = Observation()
-        (staged.observe(seen, F.collect_set(partition_col).alias("parts"))
+        (staged.observe(seen, F.collect_set(partition_col).alias("parts"),
+                        F.max(F.col(partition_col).isNull()).alias("has_null"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(self.path(table)))
-        present = set(seen.get["parts"] or [])
-        emptied = [v for v in touched if v is not None and v not in present]
+        present = set(seen.get["parts"] or []) | ({None} if seen.get["has_null"] else set())
+        emptied = [v for v in touched if v not in present]
         if emptied:
             name = self.create(table, schema, [partition_col])
             cols = [f for f in schema.fieldNames() if f != partition_col]
@@ -248,6 +249,8 @@ class Warehouse:
 
 def _sql_literal(value: object) -> str:
     import datetime as dt
+    if value is None:
+        return "NULL"
     if isinstance(value, dt.date):
         return f"DATE'{value.isoformat()}'"
     if isinstance(value, (int, float)):

@@ -99,10 +99,11 @@ def test_approximate_jobs_stay_within_their_error_bounds(spark, data_root):
         assert r["amounts"] == len(values)
         for q, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
             assert v in values
-            share = sum(x <= v for x in values) / len(values)
+            # A repeated value covers a range of shares; the asked one must lie in or next to it.
+            low, high = sum(x < v for x in values) / len(values), sum(x <= v for x in values) / len(values)
             # Ranks are 1/n apart, so a month with few amounts can miss 0.01 by at most half a rank.
             bound = max(0.01, 0.5 / len(values)) + 1e-9
-            assert abs(share - q) <= bound or values.count(v) > 1
+            assert low - bound <= q <= high + bound
 
     from stratum.functions.text import folded
     views = raw.click_events.dropDuplicates(["event_id"]).where(
