@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratum.llm.labelled import keep_rows, labelled_sample, texts_only
-from stratum.llm.words import mix, slices, utf8, word_hashes
+from stratum.llm.words import BLOCK, mix, slices, utf8, word_hashes
 
 DIMENSION = 1 << 10   # hashed features; one more holds the share of repeated words
 SAMPLE = 8000         # labelled documents a model is fitted on
@@ -97,7 +97,7 @@ def fit_grades(x: np.ndarray, y: np.ndarray, steps: int = 400, rate: float = 0.0
 
 
 def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, limit=BLOCK):
         x = text_features(batch.column("text")).astype(np.float16)
         yield pa.record_batch([batch.column("label"), pa.array([r.tobytes() for r in x], pa.binary())], ["label", "x"])
 
@@ -117,7 +117,7 @@ def tail_probability(model: GradeModel, chance: np.ndarray, wanted: int) -> np.n
 
 def _score(model: GradeModel, wanted: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=BLOCK):
             chance = model.at_least(text_features(batch.column("text")))
             grade = model.grades[0] + chance @ np.diff(model.grades)
             yield pa.record_batch([batch.column("doc_id"), pa.array(grade.astype(float)),
@@ -136,4 +136,4 @@ def grade_documents(docs: DataFrame, model: GradeModel, wanted: int = 1, least:
 
 def keep_good(docs: DataFrame, model: GradeModel, wanted: int = 1, least: float = LEAST) -> DataFrame:
     """The rows of ``docs`` whose chance of grade ``wanted`` is ``least`` or more, unchanged."""
-    return keep_rows(docs, lambda text: tail_probability(model, model.at_least(text_features(text)), wanted) >= least)
+    return keep_rows(docs, lambda text: tail_probability(model, model.at_least(text_features(text)), wanted) >= least, BLOCK)
