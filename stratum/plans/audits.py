@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from stratum.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, month_start, utc_date
 from stratum.functions.text import folded
+from stratum.operators.dedup import latest
+from stratum.plans import orders
 
 LATE_AFTER_MICROS = MICROS_PER_DAY
 
@@ -188,3 +190,55 @@ def exact_percentiles(df: DataFrame, group: str, value: str, fractions: dict[str
                      + (F.max(F.when(F.col("_pos") == hi, F.col(value)))
                         - F.max(F.when(F.col("_pos") == lo, F.col(value)))) * F.max(weight)).alias(name))
     return ranked.where(keep).groupBy(group).agg(*aggs).select(group, count_name, *fractions)
+
+
+def amount_changes(bronze_orders: DataFrame) -> DataFrame:
+    """Order versions whose amount differs from that of the version before, with both amounts.
+
+    Versions follow each other by ``updated_at``, however late they arrived; ties go by
+    status, then amount, NULL first. A repeated delivery changes nothing.
+    """
+    rows = (bronze_orders.where(F.col("order_id").isNotNull() & F.col("updated_at").isNotNull())
+            .select("order_id", "updated_at", "order_status", "amount").distinct())
+    w = Window.partitionBy("order_id").orderBy("updated_at", "order_status", "amount")
+    before = rows.select("order_id", F.col("updated_at").alias("changed_at"),
+                         F.lag("amount").over(w).alias("old_amount"), F.col("amount").alias("new_amount"),
+                         F.lag(F.lit(True)).over(w).alias("_has_prev"))
+    return before.where(F.col("_has_prev") & ~F.col("old_amount").eqNullSafe(F.col("new_amount"))).drop("_has_prev")
+
+
+OUTCOMES = ["loaded", "quarantined", "missing_date", "missing_key", "superseded", "repeated"]
+
+
+def load_reconciliation(bronze_orders: DataFrame) -> DataFrame:
+    """What became of every bronze order row, counted per load day.
+
+    A row without ``order_id`` is missing_key; one that differs from its order's kept version
+    is superseded. Of the rows equal to it, the first loaded takes the order's outcome (loaded,
+    quarantined or missing_date) and the others are repeated, so the six add up to all rows.
+    """
+    rows = (orders.standardize_buyer_column(bronze_orders)
+            .select(*orders.SOURCE_COLUMNS, utc_date(F.col("ingestion_timestamp")).alias("load_date"),
+                    (-F.unix_micros("ingestion_timestamp")).alias("_earliest")))
+    keyed = rows.where(F.col("order_id").isNotNull())
+    kept = orders.classify(latest(keyed, orders.ORDER_KEY, [*orders.RECENCY, "_earliest"]))
+    # Copies of a version are counted first, so an order delivered very often is a few rows.
+    copies = keyed.groupBy(*orders.SOURCE_COLUMNS, "load_date").agg(F.count(F.lit(1)).alias("_copies"))
+    k = kept.select(*[F.col(c).alias(f"_k_{c}") for c in orders.SOURCE_COLUMNS])
+    equal = copies.join(k, [F.col("order_id") == F.col("_k_order_id"),
+                            *[F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in orders.RECENCY]], "left_semi")
+
+    def taken(status: str) -> F.Column:
+        return F.count_if(F.col("status") == status)
+    parts = (rows.groupBy("load_date").agg(F.count(F.lit(1)).alias("bronze_rows"),
+                                           F.count_if(F.col("order_id").isNull()).alias("missing_key")),
+             kept.groupBy("load_date").agg(taken(orders.LOADED).alias("loaded"), taken(orders.QUARANTINED).alias("quarantined"),
+                                           taken(orders.DROPPED).alias("missing_date")),
+             equal.groupBy("load_date").agg(F.sum("_copies").alias("_equal")))
+    together = parts[0].unionByName(parts[1], True).unionByName(parts[2], True)
+    counts = ["bronze_rows", "loaded", "quarantined", "missing_date", "missing_key", "_equal"]
+    days = together.groupBy("load_date").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
+    repeated = F.col("_equal") - F.col("loaded") - F.col("quarantined") - F.col("missing_date")
+    return (days.withColumn("repeated", repeated)
+            .withColumn("superseded", F.col("bronze_rows") - F.col("missing_key") - F.col("_equal"))
+            .select("load_date", "bronze_rows", *OUTCOMES))

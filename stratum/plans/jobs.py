@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions.dates import utc_instant
-from stratum.plans import clicks, customers, flows, orders, reports
-from stratum.plans.shop import RUN_DATE, RUN_TIME, _inputs, run_time
+from stratum.plans import clicks, customers, facts, flows, orders, reports
+from stratum.plans.shop import RUN_DATE, RUN_TIME, _inputs, order_mart, run_time
 from stratum.session import new_run_dir
 from stratum.sources import extract, landing
 from stratum.sources.layers import LAYER_TABLES, Warehouse, conform
@@ -209,6 +209,14 @@ def report_tables_materialize(spark: SparkSession, folder: str) -> DataFrame:
     return flows.stored_report(wh, flows.REGION, reports.REGION_COLUMNS)
 
 
+def order_mart_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the wide order table for dashboards, partitioned by order month; returns it read back."""
+    wh = warehouse(spark, "order-mart")
+    rows = facts.with_partition(order_mart(spark, folder))
+    wh.overwrite("gold_order_mart", rows, [facts.PARTITION])
+    return wh.read("gold_order_mart", rows.schema).drop(facts.PARTITION)
+
+
 def fact_tables_compact(spark: SparkSession, folder: str) -> DataFrame:
     """Compact both facts; returns the order fact read back."""
     wh = stored_facts(spark, folder, "compact")

@@ -353,6 +353,28 @@ def customer_change_feed(spark: SparkSession, folder: str) -> DataFrame:
         "updated_at")
 
 
+def order_amount_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose amount changed between versions: old and new amount and when."""
+    return audits.amount_changes(_inputs(spark, folder).order_versions)
+
+
+def silver_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load day, what became of every bronze order row."""
+    return audits.load_reconciliation(_inputs(spark, folder).order_versions)
+
+
+def orders_with_prior_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order with its buyer's clicks in the week up to the order date."""
+    raw = _inputs(spark, folder)
+    return facts.prior_visits(fact_of(raw), click_fact_of(raw))
+
+
+def order_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order with its product's and buyer's attributes as of the order date."""
+    raw = _inputs(spark, folder)
+    return facts.order_mart(fact_of(raw), product_dim_of(raw), customers.customer_dimension(raw.customer_versions))
+
+
 # --- watermarks ------------------------------------------------------------------
 
 LOOKUP_SOURCES = ["orders", "customers", "payments", "clickstream"]
