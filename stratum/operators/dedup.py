@@ -38,14 +38,31 @@ def _ranked_struct(df: DataFrame, keys: Sequence[str], ranking: Sequence[Column
     return F.struct(*fields, *rest)
 
 
-def latest(df: DataFrame, keys: Sequence[str], ranking: Sequence[Column | str]) -> DataFrame:
-    """One row per key: the greatest by ``ranking`` (NULL lowest), remaining columns breaking ties."""
+def latest(df: DataFrame, keys: Sequence[str], ranking: Sequence[Column | str],
+           count: str | None = None) -> DataFrame:
+    """One row per key: the greatest by ``ranking`` (NULL lowest), remaining columns breaking ties.
+    ``count`` names a further column for the number of the key's rows."""
     keys = list(keys)
     packed = _ranked_struct(df, keys, ranking)
-    winners = df.groupBy(*keys).agg(F.max(packed).alias(_WINNER))
-    return winners.select(*[F.col(k) for k in keys],
-                          *[F.col(f"{_WINNER}.{c}").alias(c) for c in df.columns if c not in keys]
-                          ).select(*df.columns)
+    counted = {count: F.count(F.lit(1)).alias(count)} if count else {}
+    winners = df.groupBy(*keys).agg(F.max(packed).alias(_WINNER), *counted.values())
+    return winners.select(*[F.col(c) if c in keys else F.col(f"{_WINNER}.{c}").alias(c) for c in df.columns], *counted)
+
+
+def latest_at(df: DataFrame, keys: Sequence[str], ranking: Sequence[Column | str],
+              loaded: Sequence[Column], state: str = "state") -> DataFrame:
+    """``latest`` at several moments in one pass over the rows.
+
+    Each of ``loaded`` tells which rows were there at one moment. The result has a row per key
+    and moment at which the key was known, with the moment's number in ``state``.
+    """
+    keys = list(keys)
+    packed = _ranked_struct(df, keys, ranking)
+    winners = df.groupBy(*keys).agg(*[F.max(F.when(there, packed)).alias(f"_w{i}") for i, there in enumerate(loaded)])
+    moments = F.array(*[F.struct(F.lit(i).alias("n"), F.col(f"_w{i}").alias("row")) for i in range(len(loaded))])
+    return (winners.select(*keys, F.explode(moments).alias(_WINNER)).where(F.col(f"{_WINNER}.row").isNotNull())
+            .select(*[F.col(c) if c in keys else F.col(f"{_WINNER}.row.{c}").alias(c) for c in df.columns],
+                    F.col(f"{_WINNER}.n").alias(state)))
 
 
 def earliest(df: DataFrame, keys: Sequence[str], ranking: Sequence[Column | str]) -> DataFrame:

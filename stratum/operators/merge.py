@@ -44,11 +44,28 @@ def changes(before: DataFrame, after: DataFrame, keys: Sequence[str],
     both whose ``compared`` columns differ (NULL equal to NULL), an ``update_preimage``
     row with the old values and an ``update_postimage`` row with the new ones.
     """
-    keys = list(keys)
     cols = [c for c in before.columns if c not in keys]
     b = before.select(*keys, F.struct(*cols).alias("_b"), F.lit(True).alias("_in_b"))
     a = after.select(*keys, F.struct(*cols).alias("_a"), F.lit(True).alias("_in_a"))
-    joined = b.join(a, keys, "full_outer")
+    return _images(b.join(a, list(keys), "full_outer"), keys, cols, compared, include_deletes)
+
+
+def changes_between_states(states: DataFrame, keys: Sequence[str], compared: Sequence[str],
+                           state: str = "state") -> DataFrame:
+    """``changes`` between two states held in one table: ``state`` is 0 in the rows before and
+    1 in those after."""
+    cols = [c for c in states.columns if c not in (*keys, state)]
+
+    def at(n: int) -> Column:
+        return F.max(F.when(F.col(state) == n, F.struct(*cols)))
+    pairs = states.groupBy(*keys).agg(at(0).alias("_b"), at(1).alias("_a"))
+    here = [F.when(F.col(c).isNotNull(), F.lit(True)).alias(f"_in{c}") for c in ("_b", "_a")]
+    return _images(pairs.select("*", *here), keys, cols, compared)
+
+
+def _images(joined: DataFrame, keys: Sequence[str], cols: Sequence[str], compared: Sequence[str],
+            include_deletes: bool = True) -> DataFrame:
+    """Change rows from each key's old and new values, ``_b`` and ``_a``."""
     differs = F.lit(False)
     for c in compared:
         differs = differs | ~F.col(f"_b.{c}").eqNullSafe(F.col(f"_a.{c}"))

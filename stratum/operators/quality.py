@@ -24,6 +24,7 @@ class Rule:
     name: str
     action: str
     broken: Column
+    weight: Column | None = None   # what a broken row counts as, by default 1
 
 
 class QualityGateError(ValueError):
@@ -37,8 +38,9 @@ class QualityGateError(ValueError):
 
 def violations(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """``(rule, action, violations)`` for every rule, zero included, from one scan."""
-    counts = df.agg(*[F.count_if(F.coalesce(r.broken, F.lit(False))).alias(f"_q{i}")
-                      for i, r in enumerate(rules)])
+    def count(r: Rule) -> Column:
+        return F.coalesce(F.sum(F.when(r.broken, F.lit(1) if r.weight is None else r.weight)), F.lit(0))
+    counts = df.agg(*[count(r).alias(f"_q{i}") for i, r in enumerate(rules)])
     stacked = F.explode(F.array(*[
         F.struct(F.lit(r.name).alias("rule"), F.lit(r.action).alias("action"),
                  F.col(f"_q{i}").cast("long").alias("violations"))

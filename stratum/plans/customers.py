@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions.dates import utc_date
-from stratum.operators.dedup import drop_null_keys, latest
+from stratum.operators.dedup import drop_null_keys, latest, latest_at
 from stratum.operators.history import history_from_changes
 
 CUSTOMER_KEY = ["customer_id"]
@@ -24,6 +24,12 @@ def newest_customers(versions: DataFrame) -> DataFrame:
     return latest(rows, CUSTOMER_KEY, RECENCY)
 
 
+def silver_customers_at(versions: DataFrame, loaded: list[Column]) -> DataFrame:
+    """Silver customers at several moments in one pass (see ``latest_at``), without a run time."""
+    rows = drop_null_keys(versions.select("customer_id", *ATTRIBUTES, "updated_at", "ingestion_timestamp"), CUSTOMER_KEY)
+    return latest_at(rows, CUSTOMER_KEY, RECENCY, loaded).drop("ingestion_timestamp")
+
+
 def to_silver(newest: DataFrame, run_time: Column) -> DataFrame:
     """Silver form: values exactly as stored, stamped with the run time."""
     return newest.select("customer_id", *ATTRIBUTES, "updated_at",

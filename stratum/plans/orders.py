@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions.dates import strict_iso_date
-from stratum.operators.dedup import drop_null_keys, latest
+from stratum.operators.dedup import drop_null_keys, latest, latest_at
 from stratum.operators.quality import DROP, FAIL, Rule, broken_rules, violations
 
 ORDER_KEY = ["order_id"]
@@ -68,6 +68,13 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     return latest(rows, ORDER_KEY, RECENCY)
 
 
+def silver_orders_at(versions: DataFrame, loaded: list[Column]) -> DataFrame:
+    """Silver orders at several moments in one pass (see ``latest_at``), without a run time."""
+    rows = drop_null_keys(standardize_buyer_column(versions).select(*SOURCE_COLUMNS, "ingestion_timestamp"), ORDER_KEY)
+    newest = classify(latest_at(rows, ORDER_KEY, RECENCY, loaded)).where(F.col("status") == LOADED)
+    return newest.withColumn("order_date", strict_iso_date(F.col("order_date"))).select(*SOURCE_COLUMNS, "state")
+
+
 def classify(newest: DataFrame) -> DataFrame:
     """Tag kept versions with ``status`` (loaded / dropped / quarantined) and ``broken_rules``."""
     drop_rule, *fail_rules = order_rules()
@@ -110,7 +117,9 @@ def quality_report(versions: DataFrame) -> DataFrame:
     The row rule counts bronze rows without ``order_id``; the others count orders, checked
     on each order's kept version; the fail rules only count orders that were not dropped.
     """
-    rows = standardize_buyer_column(versions)
-    by_row = violations(rows, [row_rule()])
-    by_order = violations(newest_versions(versions), gated_rules())
-    return by_row.unionByName(by_order)
+    # Rows without a key are one more group here, counted in the same aggregation.
+    rows = standardize_buyer_column(versions).select(*SOURCE_COLUMNS)
+    newest = latest(rows, ORDER_KEY, RECENCY, count="_rows")
+    missing = row_rule()
+    return violations(newest, [Rule(missing.name, missing.action, missing.broken, F.col("_rows")),
+                               *(Rule(r.name, r.action, ~missing.broken & r.broken) for r in gated_rules())])

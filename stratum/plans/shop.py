@@ -327,28 +327,22 @@ def orders_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return orders.silver_orders(known, run_time())
 
 
+def _loaded_by(*moments: dt.datetime) -> list[F.Column]:
+    return [F.col("ingestion_timestamp") <= utc_instant(at) for at in moments]
+
+
 def order_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Row changes of silver orders between two load times."""
-    versions = _inputs(spark, folder).order_versions
-
-    def state(at: dt.datetime) -> DataFrame:
-        loaded = versions.where(F.col("ingestion_timestamp") <= utc_instant(at))
-        return orders.silver_orders(loaded, run_time()).drop("processed_timestamp")
-    before, after = state(ORDER_FEED_FROM), state(ORDER_FEED_TO)
-    compared = [c for c in before.columns if c != "order_id"]
-    return merge.changes(before, after, ["order_id"], compared)
+    states = orders.silver_orders_at(_inputs(spark, folder).order_versions,
+                                     _loaded_by(ORDER_FEED_FROM, ORDER_FEED_TO))
+    return merge.changes_between_states(states, ["order_id"], orders.SOURCE_COLUMNS[1:])
 
 
 def customer_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Row changes of silver customers between two load times."""
-    versions = _inputs(spark, folder).customer_versions
-
-    def state(at: dt.datetime) -> DataFrame:
-        loaded = versions.where(F.col("ingestion_timestamp") <= utc_instant(at))
-        return customers.silver_customers(loaded, run_time()).drop("processed_timestamp")
-    before, after = state(CUSTOMER_FEED_FROM), state(CUSTOMER_FEED_TO)
-    compared = [c for c in before.columns if c != "customer_id"]
-    return merge.changes(before, after, ["customer_id"], compared).select(
+    states = customers.silver_customers_at(_inputs(spark, folder).customer_versions,
+                                           _loaded_by(CUSTOMER_FEED_FROM, CUSTOMER_FEED_TO))
+    return merge.changes_between_states(states, ["customer_id"], [*customers.ATTRIBUTES, "updated_at"]).select(
         "change_type", "customer_id", "name", "email", "phone", "region", "customer_segment",
         "updated_at")
 
