@@ -8,7 +8,7 @@ counts first, so a per-key window runs over distinct loads rather than over ever
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, month_start, utc_date
@@ -49,7 +49,7 @@ def load_metrics_by_file(bronze_orders: DataFrame) -> DataFrame:
                  F.count_distinct(utc_date(F.col("ingestion_timestamp"))).alias("loads")))
 
 
-def run_date_of(path: str = "source_file_path") -> F.Column:
+def run_date_of(path: str = "source_file_path") -> Column:
     """The run date named by the folder after the orders landing prefix."""
     folder = F.regexp_extract(F.col(path), r"landing/erp/orders/([^/]+)/", 1)
     return F.try_to_date(F.nullif(folder, F.lit("")), "yyyy-MM-dd")
@@ -172,24 +172,32 @@ def exact_percentiles(df: DataFrame, group: str, value: str, fractions: dict[str
     """Per group, the count and exact percentiles with linear interpolation between the
     closest ranks (position p * (n - 1) of the sorted values, 0-based).
 
-    Values are ranked with a window per group, which sorts with spilling, instead of an
-    aggregate that keeps a group's distinct values in memory; only the rows at the needed
-    positions go on to the final aggregation.
+    Equal values are one row with a count. These rows are spread over the tasks by ranges of
+    (group, value), so that no task holds a whole group; a value's position is the number of
+    rows before it within its range, plus those of the group's earlier ranges.
     """
-    ranked = (df.where(F.col(value).isNotNull())
-              .withColumn("_pos", F.row_number().over(Window.partitionBy(group).orderBy(value)) - 1)
-              .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(group))))
-    aggs = [F.max("_n").alias(count_name)]
-    keep = F.lit(False)
+    spread = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = (df.where(F.col(value).isNotNull() & F.col(group).isNotNull())
+              .groupBy(group, value).agg(F.count(F.lit(1)).alias("_n")))
+    before = Window.partitionBy("_range", group).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    # The ranges come from a sample, so they are fixed by storing the rows before they are used twice.
+    within = (counts.repartitionByRange(spread, group, value).withColumn("_range", F.spark_partition_id())
+              .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).checkpoint())
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # Groups lie next to each other in the ranges: there are at most as many rows as ranges and groups.
+    ranges = (within.groupBy(group, "_range").agg(F.sum("_n").alias("_rows"))
+              .select(group, "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_ahead"),
+                      F.sum("_rows").over(Window.partitionBy(group)).alias("_total")))
+    first = F.col("_ahead") + F.col("_before")
+
+    def at(position: Column) -> Column:
+        return F.max(F.when((first <= position) & (position < first + F.col("_n")), F.col(value)))
+    aggs = [F.max("_total").alias(count_name)]
     for name, p in fractions.items():
-        exact = F.col("_n").cast("double") - 1
-        lo, hi = F.floor(exact * p), F.ceil(exact * p)
-        keep = keep | (F.col("_pos") == lo) | (F.col("_pos") == hi)
-        weight = exact * p - lo
-        aggs.append((F.max(F.when(F.col("_pos") == lo, F.col(value)))
-                     + (F.max(F.when(F.col("_pos") == hi, F.col(value)))
-                        - F.max(F.when(F.col("_pos") == lo, F.col(value)))) * F.max(weight)).alias(name))
-    return ranked.where(keep).groupBy(group).agg(*aggs).select(group, count_name, *fractions)
+        exact = (F.col("_total") - 1).cast("double") * p
+        low, high = at(F.floor(exact)), at(F.ceil(exact))
+        aggs.append((low + (high - low) * F.max(exact - F.floor(exact))).alias(name))
+    return within.join(ranges, [group, "_range"]).groupBy(group).agg(*aggs).select(group, count_name, *fractions)
 
 
 def amount_changes(bronze_orders: DataFrame) -> DataFrame:
@@ -228,7 +236,7 @@ def load_reconciliation(bronze_orders: DataFrame) -> DataFrame:
     equal = copies.join(k, [F.col("order_id") == F.col("_k_order_id"),
                             *[F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in orders.RECENCY]], "left_semi")
 
-    def taken(status: str) -> F.Column:
+    def taken(status: str) -> Column:
         return F.count_if(F.col("status") == status)
     parts = (rows.groupBy("load_date").agg(F.count(F.lit(1)).alias("bronze_rows"),
                                            F.count_if(F.col("order_id").isNull()).alias("missing_key")),
