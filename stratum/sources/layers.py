@@ -199,7 +199,7 @@ class Warehouse:
         writer.parquet(self.path(table))
 
     def overwrite(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        writer = df.write.mode("overwrite")
+        writer = (_grouped(df, partition_by) if partition_by else df).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(table))
@@ -214,7 +214,7 @@ class Warehouse:
         """
         if schema is None:
             schema = LAYER_TABLES[table][0]
-        staged = rows.select(*schema.fieldNames())
+        staged = _grouped(rows.select(*schema.fieldNames()), [partition_col])
         if reads_target:
             staged = staged.checkpoint()
         # The partitions actually written are observed during the write itself.
@@ -247,6 +247,12 @@ class Warehouse:
         writer.parquet(self.path(table))
 
 
+def _grouped(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows of a partition brought together, so that a write leaves few files in each; adaptive
+    execution splits a very large partition over several tasks."""
+    return rows.hint("rebalance", *[F.col(c) for c in partition_by])
+
+
 def _sql_literal(value: object) -> str:
     import datetime as dt
     if value is None:
