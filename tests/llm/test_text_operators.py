@@ -3,9 +3,10 @@
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,6 +123,35 @@ def test_benchmark_passages_are_found_whatever_their_place(spark):
     assert {r["doc_id"] for r in decontamination.drop_leaks(docs, bench).collect()} == {-1, -2, -3}
 
 
+def test_benchmark_passages_are_found_with_words_changed_added_or_missing():
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choice("aeiourstln") for _ in range(rng.randint(3, 8)))
+    bags = lambda words: Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
+    items = [[word() for _ in range(k)] for k in range(15, 75)]
+    texts, want = [], set()
+    for i, item in enumerate(items):
+        middle, few = len(item) // 2, len(item) // 6
+        for passage in (item[:middle] + [word()] + item[middle + 1:], item[:middle] + [word()] + item[middle:],
+                        item[:middle] + item[middle + 1:], item[:-few], item[few:], item[:-2 * few]):
+            a, b = bags(item), bags(passage)
+            if (a & b).total() / (a | b).total() >= decontamination.SIMILARITY:
+                want.add((len(texts), i))
+            texts.append(" ".join([word() for _ in range(30)] + passage + [word() for _ in range(30)]))
+    found = decontamination.matches(decontamination.Items(list(range(60)), [" ".join(item) for item in items]), pa.array(texts))
+    assert {(row, item) for row, item, *_ in found} == want and len(want) > 200
+
+
+def test_best_passage_is_that_of_all_runs():
+    rng = np.random.default_rng(8)
+    for _ in range(300):
+        own, text = (rng.integers(0, 6, rng.integers(1, n)).astype(np.uint64) for n in (9, 25))
+        runs = [(Counter(text[i:j].tolist()), -i) for i in range(len(text)) for j in range(i + 1, len(text) + 1)]
+        bag = Counter(own.tolist())
+        alike = max((bag & run).total() / (bag | run).total() for run, _ in runs)
+        found = decontamination.best_passage(own, text, 0.6)[0]
+        assert found == (alike if alike >= 0.6 else 0)
+
+
 def test_windows_within_the_radius_are_all_found():
     rng = np.random.default_rng(1)
     items = decontamination.Items([0], [" ".join(map(str, range(100, 140)))])
