@@ -1,55 +1,54 @@
-"""Prediction by partial matching over the bytes of words.
+"""Prediction by partial matching over the bytes of texts.
 
-A word is read as its bytes between two spaces; the context of a byte is up to ORDER bytes
-before it, back to the space. The trie holds how often each byte followed each context. A
-byte not seen after the longest known context is escaped to the next shorter one, in which
-the bytes already ruled out no longer count.
+A text is read as its lower-cased words with one space after each, then END. The context of a
+symbol is the ORDER symbols before it, whatever words they belong to; before a text stand line
+feeds and a space. A symbol not seen after the longest known context is escaped to the next
+shorter one, in which the symbols already ruled out no longer count.
+
+A gram is a context and the symbol after it in one number, with the latest symbol of the
+context in the highest bits and the symbol after it in the lowest. So grams whose contexts end
+alike are neighbours in order, and hold all that is known of their longer contexts.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
+from stratum.llm.words import BLOCK, SPACES
+
 ORDER = 5
-SPACE, END = 32, 256        # END follows a space where a text ends
-NODES = 1 << 22             # entries kept for each context length at most
-_SYMBOL = np.uint64(9)      # bits of the byte (or END) in an entry's key
-_HASH = (1 << 43) - 1
-_FACTOR = 0x5851F42D4C957F2D & _HASH | 5
-
-
-def _context(symbols: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    """Code of the ``length`` symbols before each position: the length, a hash of them and the
-    oldest as it is, so that the code of the context without it can be derived."""
-    code, factor = np.zeros(len(at), np.uint64), 1
-    for back in range(1, length + 1):
-        code += (symbols[at - back] + np.uint64(1)) * np.uint64(factor)
-        factor = factor * _FACTOR & _HASH
-    oldest = symbols[at - length] if length else np.uint64(0)
-    return np.uint64(length << 51) | ((code & np.uint64(_HASH)) << np.uint64(8)) | oldest
-
-
-def _shorter(context: np.ndarray) -> np.ndarray:
-    """The part of a context's code that is left without its oldest symbol: length and hash."""
-    length = (context >> np.uint64(51)).astype(np.int64)
-    factors = np.array([pow(_FACTOR, max(k - 1, 0), _HASH + 1) for k in range(ORDER + 1)], np.uint64)
-    code = ((context >> np.uint64(8)) - ((context & np.uint64(255)) + np.uint64(1)) * factors[length]) & np.uint64(_HASH)
-    return (np.maximum(length - 1, 0).astype(np.uint64) << np.uint64(43)) | code
-
-
-def spell(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Symbols of all words with a space before and behind each; for every symbol but the
-    first spaces its position, its place in the word, and the word's number."""
-    size = end - begin + 2
-    first = np.cumsum(size) - size
-    word = np.repeat(np.arange(len(size)), size)
-    place = np.arange(size.sum()) - first[word]
-    symbols = np.full(len(place), SPACE, np.uint64)
-    inside = (place > 0) & (place < size[word] - 1)
-    raw = data[begin[word[inside]] + place[inside] - 1].astype(np.uint64)
-    symbols[inside] = raw + np.where((raw >= 65) & (raw <= 90), 32, 0).astype(np.uint64)
-    at = np.flatnonzero(place > 0)
-    return symbols, at, place[at], word[at]
+SHORT = 2                   # contexts up to this length are few, whatever the corpus
+SPACE, START, END = 32, 10, 256
+_BITS = np.uint64(9)        # of a symbol
+_NEXT = np.uint64(511)
+_LOWER = np.arange(256, dtype=np.uint16)
+_LOWER[65:91] += 32
+
+
+def spell(data: np.ndarray, first: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Symbols of all texts, where each text begins among them, and where each word and then
+    each text's END does."""
+    ahead = np.r_[0, np.cumsum(end - begin + 1)]
+    rows = np.arange(len(first) - 1)
+    texts = ahead[first[:-1]] + (ORDER + 1) * rows
+    words = ahead[:-1] + (ORDER + 1) * np.repeat(rows, np.diff(first)) + ORDER
+    ends = ahead[first[1:]] + (ORDER + 1) * rows + ORDER
+    symbols = np.zeros(ahead[-1] + (ORDER + 1) * len(rows), np.uint16)
+    inside = np.ones(len(symbols), bool)
+    for place, symbol in [(texts + i, START) for i in range(ORDER - 1)] + [
+            (texts + ORDER - 1, SPACE), (words + end - begin, SPACE), (ends, END)]:
+        symbols[place] = symbol
+        inside[place] = False
+    symbols[inside] = _LOWER[data[~SPACES[data]]]
+    return symbols, texts, np.r_[words, ends]
+
+
+def grams(symbols: np.ndarray, low: int, high: int) -> np.ndarray:
+    """Grams of the symbols from ``low``, which is at least ORDER, to ``high``."""
+    out = symbols[low:high].astype(np.uint64)
+    for back in range(1, ORDER + 1):
+        out |= symbols[low - back:high - back].astype(np.uint64) << (_BITS * np.uint64(ORDER + 1 - back))
+    return out
 
 
 def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,82 +58,72 @@ def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     return keys[new], np.add.reduceat(counts, new) if len(new) else counts
 
 
-def trie_counts(data: np.ndarray, begin: np.ndarray, end: np.ndarray, counts: np.ndarray,
-                texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Entries (context and next symbol) of words that occur ``counts`` times in so many texts."""
-    symbols, at, place, word = spell(data, begin, end)
-    keys, sums = [], []
-    for length in range(ORDER + 1):
-        has = place >= length
-        key = (_context(symbols, at[has], length) << _SYMBOL) | symbols[at[has]]
-        count = counts[word[has]]
-        if length < 2:
-            before = _context(np.array([SPACE], np.uint64), np.array([1]), length)
-            key, count = np.r_[key, (before << _SYMBOL) | np.uint64(END)], np.r_[count, texts]
-        found = sum_by_key(key, count)
-        keys.append(found[0])
-        sums.append(found[1])
-    return np.concatenate(keys), np.concatenate(sums)
-
-
-def _find(sorted_: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index of each wanted value, and whether it is there."""
-    if not len(sorted_):
-        return np.zeros(len(wanted), int), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(sorted_, wanted), len(sorted_) - 1)
-    return at, sorted_[at] == wanted
-
-
-class Trie:
-    """Counts of a training corpus, with what each context rules out one level below."""
+def count_grams(symbols: np.ndarray, texts: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All grams of the texts, and how often each is in those to learn from."""
+    use = np.repeat(np.where(learn, 1, 0).astype(np.int8), np.diff(np.r_[texts, len(symbols)]))
+    for i in range(ORDER):
+        use[texts + i] = -1
+    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for low in range(ORDER, len(symbols), BLOCK):
+        found, of = grams(symbols, low, min(low + BLOCK, len(symbols))), use[low:low + BLOCK]
+        for kind in (0, 1):
+            some, often = np.unique(found[of == kind], return_counts=True)
+            keys.append(some)
+            counts.append(often * kind)
+    return sum_by_key(np.concatenate(keys), np.concatenate(counts))
+
+
+def shortened(keys: np.ndarray, length: int, order: int = ORDER) -> np.ndarray:
+    """Grams with only the last ``length`` symbols of their contexts of ``order``."""
+    return ((keys >> (_BITS * np.uint64(order + 1 - length))) << _BITS) | (keys & _NEXT)
+
+
+class Level:
+    """Of grams at one context length: the log10 chance gathered from all shorter contexts, how
+    often the symbol followed this one, and how many symbols and different ones did."""
+
+    def __init__(self, log: np.ndarray, count: np.ndarray, total: np.ndarray, kinds: np.ndarray):
+        self.log, self.count, self.total, self.kinds = log, count, total, kinds
+
+    def take(self, at: np.ndarray) -> Level:
+        return Level(self.log[at], self.count[at], self.total[at], self.kinds[at])
+
+    def log10(self, ruled_out: np.ndarray | float = 0.0, kinds: np.ndarray | float = 0.0) -> np.ndarray:
+        """log10 chance with this context's share: of the symbol, or of an escape from it. Of its
+        symbols so many kinds, with so many occurrences, are ruled out by a longer context."""
+        left = self.kinds - kinds
+        share = np.where(self.count > 0, self.count, left) / np.maximum(self.total - ruled_out + left, 1)
+        return self.log + np.log10(np.where(left > 0, share, 1))
+
+
+def climb(keys: np.ndarray, counts: np.ndarray, lengths: range, order: int, below: Level | None = None) -> Level:
+    """The level of the last of ``lengths`` for grams with contexts of ``order``, which must hold
+    all grams whose contexts end like theirs in the first of ``lengths``."""
+    for length in lengths:
+        entry, one, back = np.unique(shortened(keys, length, order), return_index=True, return_inverse=True)
+        count = np.bincount(back, counts, len(entry))
+        context = entry >> _BITS
+        new = np.r_[True, context[1:] != context[:-1]][:len(entry)]
+        first, each = np.flatnonzero(new), np.cumsum(new) - 1
+        sums = lambda x: (np.add.reduceat(x, first) if len(first) else x)[each][back]
+        total, kinds, seen = sums(count), sums((count > 0).astype(float)), count[back] > 0
+        if below is None:
+            log = -np.log10(np.maximum(END + 1 - kinds, 1))
+        else:
+            log = below.log10(sums(np.where(count > 0, below.count[one], 0.0)), kinds)
+        below = Level(np.where(seen, 0.0, log), count[back], total, kinds)
+    return below
+
+
+class ShortContexts:
+    """What follows contexts of up to SHORT symbols in the whole corpus."""
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        order = np.argsort(keys)
-        self.keys, self.counts = keys[order], counts[order].astype(float)
-        context = self.keys >> _SYMBOL
-        first = np.flatnonzero(np.r_[True, context[1:] != context[:-1]]) if len(keys) else np.zeros(0, int)
-        self.contexts = context[first]
-        self.kinds = np.diff(np.r_[first, len(keys)]).astype(float)
-        self.totals = np.add.reduceat(self.counts, first) if len(first) else np.zeros(0)
-        length = context >> np.uint64(51)
-        # A shorter context is found by length, hash and next symbol; its oldest symbol follows from them.
-        plain = ((context >> np.uint64(8)) << _SYMBOL) | (self.keys & np.uint64(511))
-        sorted_ = np.argsort(plain)
-        at, there = _find(plain[sorted_], (_shorter(context) << _SYMBOL) | (self.keys & np.uint64(511)))
-        at = sorted_[at] if len(keys) else at
-        below = np.where(there & (length > 0), self.counts[at] if len(keys) else 0, 0)
-        self.ruled_out = np.add.reduceat(below, first) if len(first) else np.zeros(0)
-
-    def log10(self, symbols: np.ndarray, at: np.ndarray, place: np.ndarray,
-              wanted: np.ndarray | None = None) -> np.ndarray:
-        """log10 of the probability of each symbol after the symbols before it."""
-        wanted = symbols[at] if wanted is None else wanted
-        out = np.zeros(len(at))
-        left = np.arange(len(at))
-        gone, kinds_gone = np.zeros(len(at)), np.zeros(len(at))
-        for length in range(ORDER, -1, -1):
-            now = left[place[left] >= length]
-            context = _context(symbols, at[now], length)
-            node, known = _find(self.contexts, context)
-            now, context, node = now[known], context[known], node[known]
-            kinds = self.kinds[node] - kinds_gone[now]
-            all_ = self.totals[node] - gone[now] + kinds
-            entry, hit = _find(self.keys, (context << _SYMBOL) | wanted[now])
-            some = kinds > 0
-            share = np.where(hit, self.counts[entry] if len(self.keys) else 0, kinds)
-            out[now[some]] += np.log10(share[some] / all_[some])
-            gone[now], kinds_gone[now] = self.ruled_out[node], self.kinds[node]
-            done = np.zeros(len(out), bool)
-            done[now[hit]] = True
-            left = left[~done[left]]
-        out[left] -= np.log10(END + 1 - kinds_gone[left])
-        return out
-
-    def words(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """log10 probability of each word with its closing space."""
-        symbols, at, place, word = spell(data, begin, end)
-        return np.bincount(word, self.log10(symbols, at, place), len(begin))
-
-    def end(self) -> float:
-        """log10 probability that a text ends where a word could begin."""
-        return float(self.log10(np.array([SPACE], np.uint64), np.array([1]), np.array([1]), np.array([END], np.uint64))[0])
+        self.keys, counts = sum_by_key(keys, counts)
+        self.level = climb(self.keys, counts, range(SHORT + 1), SHORT)
+
+    def log10(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """log10 chance of the symbol of each gram after its context. The grams are all those of
+        the corpus, with their counts, whose contexts end in the same SHORT + 1 symbols."""
+        below = self.level.take(np.searchsorted(self.keys, shortened(keys, SHORT)))
+        return climb(keys, counts, range(SHORT + 1, ORDER + 1), ORDER, below).log10()

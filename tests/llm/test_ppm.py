@@ -5,26 +5,28 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 
-from stratum.llm.ppm import ORDER, Trie, spell, trie_counts
+from stratum.llm.ppm import ORDER, SHORT, ShortContexts, count_grams, grams, shortened, spell
 from stratum.llm.words import utf8, word_spans
 
 
-def brute(words, texts):
-    """Nested dictionaries of what followed each context."""
+def symbols_of(text):
+    return [10] * (ORDER - 1) + [32] + [s for w in text.split() for s in (*w.encode(), 32)] + [256]
+
+
+def brute(texts):
+    """Nested dictionaries of what followed each context, over the spaces between words."""
     follow = defaultdict(Counter)
-    for word, count in words.items():
-        s = [32, *word.encode(), 32]
-        for i in range(1, len(s)):
-            for k in range(min(ORDER, i) + 1):
-                follow[tuple(s[i - k:i])][s[i]] += count
-    for context in ((32,), ()):
-        follow[context][256] += texts
+    for text in texts:
+        s = symbols_of(text)
+        for i in range(ORDER, len(s)):
+            for k in range(ORDER + 1):
+                follow[tuple(s[i - k:i])][s[i]] += 1
     return follow
 
 
 def chance(follow, before, symbol):
     out, gone = 1.0, set()
-    for k in range(min(ORDER, len(before)), -1, -1):
+    for k in range(ORDER, -1, -1):
         seen = follow.get(tuple(before[len(before) - k:]))
         if seen is None:
             continue
@@ -38,39 +40,43 @@ def chance(follow, before, symbol):
     return out / (257 - len(gone))
 
 
-def fitted(words, texts):
-    column = pa.array([" ".join(words)])
-    _, _, begin, end = word_spans(column)
-    return Trie(*trie_counts(utf8(column)[0], begin, end, np.array(list(words.values())), texts))
+def spelled(texts):
+    column = pa.array(texts)
+    _, first, begin, end = word_spans(column)
+    return spell(utf8(column)[0], first, begin, end)
+
 
+def scored(keys, counts):
+    return ShortContexts(shortened(keys, SHORT), counts).log10(keys, counts)
 
-def test_words_score_as_by_nested_dictionaries():
+
+def test_texts_score_as_by_nested_dictionaries():
     rng = random.Random(3)
-    make = lambda: "".join(rng.choice(["an", "the", "ré", "o", "st"]) for _ in range(rng.randint(1, 5)))
-    words = {make(): rng.randint(1, 9) for _ in range(60)}
-    trie, follow = fitted(words, 7), brute(words, 7)
-    asked = [make() for _ in range(40)] + ["zzz", "anx", "日本"]
-    column = pa.array([" ".join(asked)])
-    _, _, begin, end = word_spans(column)
-    found = trie.words(utf8(column)[0], begin, end)
-    for word, score in zip(asked, found):
-        s = [32, *word.encode(), 32]
-        want = sum(math.log10(chance(follow, s[:i], s[i])) for i in range(1, len(s)))
-        assert abs(want - score) < 1e-9, word
-    assert abs(trie.end() - math.log10(chance(follow, [32], 256))) < 1e-9
+    word = lambda: "".join(rng.choice(["an", "the", "ré", "o", "st"]) for _ in range(rng.randint(1, 5)))
+    known = [" ".join(word() for _ in range(rng.randint(0, 12))) for _ in range(40)]
+    asked = [" ".join(word() for _ in range(9)) for _ in range(20)] + ["zzz anx", "日本", ""]
+    symbols, texts, tokens = spelled(known + asked)
+    keys, counts = count_grams(symbols, texts, np.arange(len(texts)) < len(known))
+    logs, follow = scored(keys, counts), brute(known)
+    for text, at in zip(known + asked, texts):
+        s = symbols_of(text)
+        assert symbols[at:at + len(s)].tolist() == s
+        found = logs[np.searchsorted(keys, grams(symbols, at + ORDER, at + len(s)))]
+        want = [math.log10(chance(follow, s[:i], s[i])) for i in range(ORDER, len(s))]
+        assert np.allclose(found, want, atol=1e-9), text
+    assert len(tokens) == sum(len(t.split()) + 1 for t in known + asked)
 
 
 def test_chances_after_a_context_sum_to_one():
-    trie = fitted({"the": 5, "then": 2, "an": 3}, 2)
-    for word in (b"the", b"thx", b"q", b""):
-        symbols = np.array([32, *word], np.uint64)
-        at, place = np.full(257, len(symbols)), np.full(257, len(symbols))
-        total = 10 ** trie.log10(symbols, at, place, np.arange(257, dtype=np.uint64))
-        assert abs(total.sum() - 1) < 1e-9
-
-
-def test_nothing_learned_makes_all_bytes_equal():
-    trie = Trie(np.zeros(0, np.uint64), np.zeros(0, np.int64))
-    column = pa.array(["ab"])
-    _, _, begin, end = word_spans(column)
-    assert abs(trie.words(utf8(column)[0], begin, end)[0] + 3 * math.log10(257)) < 1e-9
+    keys, counts = count_grams(*spelled(["the then an", "an the", "then the an the"])[:2], np.ones(3, bool))
+    for before in (b" then", b"e the", b"n thx", b"qqqqq", b"xthe "):
+        context = sum(s << 9 * (i + 1) for i, s in enumerate(before))
+        every = np.arange(257, dtype=np.uint64) | np.uint64(context)
+        all_, back = np.unique(np.r_[keys, every], return_inverse=True)
+        logs = scored(all_, np.bincount(back, np.r_[counts, np.zeros(257, int)]))
+        assert abs((10 ** logs[np.searchsorted(all_, every)]).sum() - 1) < 1e-9
+
+
+def test_nothing_learned_makes_all_symbols_equal():
+    keys, counts = count_grams(*spelled(["ab"])[:2], np.zeros(1, bool))
+    assert len(keys) == 4 and np.allclose(scored(keys, counts), -math.log10(257))

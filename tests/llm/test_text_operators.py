@@ -197,6 +197,12 @@ def test_repeated_texts_are_likelier_than_noise(spark, odd):
     assert score_texts(odd).count() == len(ODD)
 
 
+def test_rare_spellings_count_however_large_the_corpus(spark):
+    rows = [(0, "the sea " * 1_200_000), (1, "qvzxjw"), (2, "qvzxjk"), (3, "jxzvqk")]
+    found = {r["doc_id"]: r["score"] for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id < 2").collect()}
+    assert found[2] > found[3] + 3
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     file = tokenizer_file("word_bpe_49k.json")
