@@ -197,6 +197,17 @@ def test_repeated_texts_are_likelier_than_noise(spark, odd):
     assert score_texts(odd).count() == len(ODD)
 
 
+def test_shuffled_words_are_less_likely_than_the_text(spark):
+    rng = random.Random(9)
+    says = lambda: " ".join(f"{a} {b}" for a, b in rng.choices([("old", "man"), ("blue", "sea"), ("tall", "ship"), ("red", "kite")], k=12))
+    rows = [(i, says()) for i in range(200)]
+    for i in range(20):
+        words = says().split()
+        rows += [(1000 + i, " ".join(words)), (2000 + i, " ".join(rng.sample(words, len(words))))]
+    found = {r["doc_id"]: r["score"] for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id < 1000").collect()}
+    assert all(found[1000 + i] > found[2000 + i] + 1 for i in range(20))
+
+
 def test_rare_spellings_count_however_large_the_corpus(spark):
     rows = [(0, "the sea " * 1_200_000), (1, "qvzxjw"), (2, "qvzxjk"), (3, "jxzvqk")]
     found = {r["doc_id"]: r["score"] for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id < 2").collect()}
