@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.llm.alignment import align_tokens
+from stratum.llm.bk_tree import close_fingerprints
 from stratum.llm.decontamination import find_leaks
 from stratum.llm.language_model import score_texts
 from stratum.llm.ngram_join import similar_groups
@@ -18,6 +20,7 @@ from stratum.llm.toxicity import learn_toxicity, score_toxicity
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +77,13 @@ def token_file_checksums(spark: SparkSession, folder: str) -> DataFrame:
     files = fresh_folder(spark, "token-files")
     write_token_files(table(spark, folder, "documents"), files, tokenizer_file(WORD_TOKENIZER))
     return token_checksums(read_token_files(spark, files))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document."""
+    return align_tokens(table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_TOKENIZER))
+
+
+def close_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document and its group of close ones."""
+    return close_fingerprints(table(spark, folder, "documents"))

@@ -40,6 +40,10 @@ class ByteLetters:
     def spell(cls, text: str) -> str:
         return text.encode().decode("latin-1").translate(cls._TABLE)
 
+    @classmethod
+    def bytes_by_letter(cls) -> dict[str, int]:
+        return {chr(cls._TABLE.get(b, b)): b for b in range(256)}
+
 
 #: Marks that often end a word; the tokenizers cut between a letter and any of them.
 MARKS = ".,;:!?%*&$#|"
