@@ -5,8 +5,9 @@ and conquer: from the middle of a range outwards the first end that bisection al
 other side cuts it in two, and both halves are treated alike. A range without a shared end inside
 is a group of tokens that belong together.
 
-Neither tokenizer lets a token reach from a word over the space after it, so texts are aligned by
-runs of a word and the white space before it, each once for a Python worker. How often two ids
+Neither tokenizer lets a token reach from a word over the space after it, so a text is made up of
+runs, a word with the white space before it. A Python worker aligns each run once, many together
+as one text. How often two ids
 are linked in the whole corpus is counted by Spark: a few megabytes of documents send each of
 their id pairs once and get back its total.
 """
@@ -14,7 +15,6 @@ their id pairs once and get back its total.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -29,116 +29,155 @@ from stratum.llm.storage import stored
 from stratum.llm.tokenizer import ByteLetters, load, read_tokenizer
 from stratum.llm.words import BLOCK, slices
 
-RUNS_KEPT = 1 << 17
+RUNS_KEPT = 1 << 18
 TEXT_KEPT = 64 << 20
-_SPACE = "▁"   # stands for a space in a vocabulary of pieces
+TOGETHER = 1000        # runs aligned as one text
+HELD = 1 << 17         # runs of texts that wait for their numbers
+_SPACE = "▁"           # stands for a space in a vocabulary of pieces
 _WORD_END = re.compile(r"\S ")
+_FIRST = " a"          # a run of its own in front of others
 
 
-def shared_cuts(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
+def shared_cuts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Groups (first and last + 1 token of ``a``, the same of ``b``) between the ends that both
-    lists of ascending ends have. The last ends must be equal."""
-    groups, todo = [], [(0, len(a), 0, len(b))] if a else []
-    while todo:
-        a0, a1, b0, b1 = todo.pop()
-        middle = (a0 + a1 - 1) // 2
-        for step in range(a1 - a0):
-            # 0, 1, -1, 2, -2 ... from the middle; the range's own end is no cut.
-            i = middle + (step + 1) // 2 * (1 if step % 2 else -1)
-            if a0 <= i < a1 - 1:
-                j = bisect_left(b, a[i], b0, b1)
-                if b[j] == a[i]:
-                    todo += [(i + 1, a1, j + 1, b1), (a0, i + 1, b0, j + 1)]
-                    break
-        else:
-            groups.append((a0, a1, b0, b1))
-    return groups
-
-
-def overlaps(a: list[int], b: list[int], group: tuple[int, int, int, int]) -> Iterator[tuple[int, int]]:
-    """Pairs of tokens in a group whose bytes overlap."""
-    i, a1, j, b1 = group
-    while i < a1 and j < b1:
-        yield i, j
-        i, j = i + (a[i] <= b[j]), j + (b[j] <= a[i])
+    arrays of ascending ends have. The last ends must be equal. All ranges are cut at once."""
+    ranges, groups = np.array([[0, len(a), 0, len(b)]][:len(a)], np.int64).reshape(-1, 4), []
+    while len(ranges):
+        low, high = ranges[:, 0], ranges[:, 1] - 1   # the range's own end is no cut
+        middle, at = (low + high) // 2, np.full((len(ranges), 2), -1)
+        open_, step = np.arange(len(ranges)), 0
+        while len(open_):
+            for i in (middle[open_] + step, middle[open_] - step):
+                inside = (i >= low[open_]) & (i < high[open_])
+                i = np.where(inside, i, 0)
+                j = np.searchsorted(b, a[i])
+                hit = inside & (b[j] == a[i]) & (at[open_, 0] < 0)
+                at[open_[hit]] = np.column_stack([i, j])[hit] + 1
+            step += 1
+            open_ = open_[(at[open_, 0] < 0) & ((middle[open_] + step < high[open_]) | (middle[open_] - step >= low[open_]))]
+        cut = at[:, 0] >= 0
+        groups.append(ranges[~cut])
+        (a0, a1, b0, b1), (i, j) = ranges[cut].T, at[cut].T
+        ranges = np.concatenate([np.column_stack([a0, i, b0, j]), np.column_stack([i, a1, j, b1])])
+    found = np.concatenate([np.zeros((0, 4), np.int64), *groups])
+    return found[np.argsort(found[:, 0])]
 
 
 class Pair:
-    """A byte-level tokenizer and one of pieces, which puts a space before a text."""
+    """A byte-level tokenizer and one of pieces, which puts a space before a text and has no piece
+    that goes on from a word over a space."""
 
     def __init__(self, letters: str, pieces: bytes):
         from sentencepiece import SentencePieceProcessor
         self.a, self.b = load(letters), SentencePieceProcessor(model_proto=pieces)
         self.a.encode_special_tokens = True
         back = ByteLetters.bytes_by_letter()
-        vocabulary = self.a.get_vocab()
-        self.a_bytes = dict.fromkeys(vocabulary.values(), b"")
-        for token, i in vocabulary.items():
+        self.a_bytes = [b""] * self.a.get_vocab_size()
+        for token, i in self.a.get_vocab().items():
             self.a_bytes[i] = bytes(back[c] for c in token) if all(c in back for c in token) else token.encode()
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(_SPACE, " ").encode()
                         for i, p in enumerate(names)]
-        self.lone = self.b.piece_to_id(_SPACE)
-        # If no piece goes on from a word over a space, both sides cut there, and likewise at lines.
-        self.by_run = not any(_SPACE in p.lstrip(_SPACE) for p in names)
+        if any(_SPACE in p.lstrip(_SPACE) for p in names):
+            raise ValueError("the model of pieces has pieces that reach over the space after a word")
         cuts = " " if any("\n" in p for p in names) else r" \n"
         self.run = re.compile(rf"[{cuts}]\s*\S*(?:[^\S{cuts}]\s*\S*)*")
 
     def runs(self, text: str) -> Iterator[list[str]]:
-        """The runs of a text, in blocks."""
+        """The runs of a text that begins with a space, in blocks."""
         at = 0
         while at < len(text):
-            cut = _WORD_END.search(text, at + BLOCK) if self.by_run else None
+            cut = _WORD_END.search(text, at + BLOCK)
             end = cut.start() + 1 if cut else len(text)
-            yield self.run.findall(text, at, end) if self.by_run else [text]
+            yield self.run.findall(text, at, end)
             at = end
 
-    def encode(self, run: str) -> tuple[list[int], list[int]]:
-        """Ids of both sides for a run as it stands inside a text."""
-        if run == " ":
-            b = [self.lone]
-        elif run[0] == " ":
-            b = self.b.encode(run[1:])
-        else:
-            b = self.b.encode(run)[1:]
-        return self.a.encode(run, add_special_tokens=False).ids, b
-
-    def ends(self, run: str, a: list[int], b: list[int]) -> tuple[list[int], list[int]] | None:
-        """Where the tokens end in the run's bytes, or None if they don't spell it."""
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_bytes) == b"".join(b_bytes) == run.encode():
+    def encode(self, text: str) -> tuple[np.ndarray, ...] | None:
+        """Ids of both sides for a text that begins with a space, and where the tokens end in its
+        bytes. None if they don't spell it."""
+        a, b = self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.b.encode(text[1:])
+        sides = [[known[i] for i in ids] for known, ids in ((self.a_bytes, a), (self.b_bytes, b))]
+        if not b"".join(sides[0]) == b"".join(sides[1]) == text.encode():
             return None
-        return np.cumsum([*map(len, a_bytes)]).tolist(), np.cumsum([*map(len, b_bytes)]).tolist()
+        return np.array(a), np.array(b), *(np.cumsum(np.fromiter(map(len, side), np.int64)) for side in sides)
 
 
-class Runs(dict):
-    """Runs of text by number, aligned on first sight."""
+class Runs:
+    """Runs of text by number, with what they hold: the groups as text, the numbers of tokens of
+    both sides, of groups and of links, and the linked ids."""
 
     def __init__(self, pair: Pair):
-        super().__init__()
-        self.pair, self.held = pair, 0
+        self.pair, self.number, self.held = pair, {}, 0
         self.groups: list[str | None] = []
-        self.sizes: list[tuple[int, int, int]] = []
-        self.links: list[np.ndarray] = []
-
-    def __missing__(self, run: str) -> int:
-        a, b = self.pair.encode(run)
-        ends = self.pair.ends(run, a, b)
-        groups = shared_cuts(*ends) if ends else []
-        self.groups.append(";".join(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}" for i, k, j, m in groups)
-                           if ends else None)
-        self.sizes.append((len(a), len(b), len(groups)))
-        self.links.append(np.array([a[i] << 32 | b[j] for g in groups for i, j in overlaps(*ends, g)], np.int64))
-        self.held += len(run)
-        self[run] = len(self.groups) - 1
-        return self[run]
-
-    def numbers(self, text: str) -> np.ndarray:
-        """The runs of a text; none if its tokens don't spell it."""
-        found = [np.fromiter(map(self.__getitem__, runs), np.int64, len(runs))
-                 for runs in self.pair.runs(" " + text if text else "")]
-        numbers = np.concatenate([np.zeros(0, np.int64), *found])
-        return numbers[:0] if any(self.groups[i] is None for i in np.unique(numbers)) else numbers
+        self.sizes = [np.zeros((0, 4), np.int64)]
+        self.links = [np.zeros(0, np.int64)]
+        self.names = [np.array([f"{i}{mark}" for i in range(max(len(pair.a_bytes), len(pair.b_bytes)))], object)
+                      for mark in (",", "|", ";")]
+
+    def learn(self, runs: list[str]) -> None:
+        """Align runs, of which only the last may end in white space."""
+        found = self.pair.encode(_FIRST + "".join(runs))
+        if found is None and len(runs) > 1:
+            self.learn(runs[:len(runs) // 2])
+            self.learn(runs[len(runs) // 2:])
+            return
+        self.number.update(zip(runs, range(len(self.groups), len(self.groups) + len(runs))))
+        self.held += sum(map(len, runs))
+        if found is None:
+            self.groups.append(None)
+            self.sizes.append(np.zeros((1, 4), np.int64))
+            return
+        a, b, a_ends, b_ends = found
+        ends = np.cumsum([len(_FIRST), *(len(r.encode()) for r in runs)])
+        groups = shared_cuts(a_ends, b_ends)
+        a0, a1, b0, b1 = groups.T
+        # In the text of a group its tokens of A come before those of B.
+        order = np.argsort(np.r_[np.repeat(2 * np.arange(len(groups)), a1 - a0), np.repeat(2 * np.arange(len(groups)) + 1, b1 - b0)],
+                           kind="stable")
+        words = np.r_[self.names[0][a], self.names[0][b]]
+        words[a1 - 1], words[len(a) + b1 - 1] = self.names[1][a[a1 - 1]], self.names[2][b[b1 - 1]]
+        words = words[order].tolist()
+        # Between two neighbouring ends of either side lies one pair of tokens that overlap.
+        either = np.union1d(a_ends, b_ends)
+        links = a[np.searchsorted(a_ends, either)] << 32 | b[np.searchsorted(b_ends, either)]
+        upto = np.column_stack([np.searchsorted(x, ends, "right") for x in (a_ends, b_ends, a_ends[a1 - 1], either)])
+        self.sizes.append(np.diff(upto, axis=0))
+        self.links.append(links[upto[0, 3]:])
+        cuts = upto[:, 0] + upto[:, 1]
+        self.groups += ["".join(words[i:j])[:-1] for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
+
+    def numbers(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The runs of each text; none if its tokens don't spell it."""
+        found, held, n = [[np.zeros(0, np.int64)] for _ in texts], [], 0
+        for i, text in enumerate(texts):
+            for runs in self.pair.runs(" " + text) if text else ():
+                held.append((i, runs))
+                n += len(runs)
+                if n > HELD:
+                    self._number(held, found)
+                    held, n = [], 0
+        self._number(held, found)
+        found = [np.concatenate(f) for f in found]
+        return [f[:0] if None in map(self.groups.__getitem__, f.tolist()) else f for f in found]
+
+    def _number(self, held: list[tuple[int, list[str]]], found: list[list[np.ndarray]]) -> None:
+        new = [r for r in dict.fromkeys(r for _, runs in held for r in runs) if r not in self.number]
+        open_ = [r for r in new if r[-1].isspace()]
+        new = [r for r in new if not r[-1].isspace()] if open_ else new
+        for at in range(0, len(new), TOGETHER):
+            self.learn(new[at:at + TOGETHER])
+        for run in open_:
+            self.learn([run])
+        for i, runs in held:
+            found[i].append(np.fromiter(map(self.number.__getitem__, runs), np.int64, len(runs)))
+
+    def used(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sizes of the runs with these numbers, and their links end to end."""
+        self.sizes, self.links = [np.concatenate(self.sizes)], [np.concatenate(self.links)]
+        sizes = self.sizes[0]
+        first = np.cumsum(sizes[:, 3]) - sizes[:, 3]
+        n = sizes[numbers, 3]
+        return sizes[numbers], self.links[0][np.arange(n.sum()) + np.repeat(first[numbers] - np.cumsum(n) + n, n)]
 
 
 _runs: dict[int, Runs] = {}
@@ -154,17 +193,16 @@ def _align(letters: str, pieces: bytes):
         key, part = hash((letters, pieces)), TaskContext.get().partitionId() << 32
         for batch in slices(batches):
             runs = _runs.get(key)
-            if runs is None or len(runs) > RUNS_KEPT or runs.held > TEXT_KEPT:
+            if runs is None or len(runs.number) > RUNS_KEPT or runs.held > TEXT_KEPT:
                 _runs.clear()
                 runs = _runs[key] = Runs(runs.pair if runs else Pair(letters, pieces))
-            docs = [runs.numbers(t.as_py() or "") for t in batch.column("text")]
+            docs = runs.numbers(batch.column("text").to_pylist())
             n = np.array([len(d) for d in docs])
             used, local = np.unique(np.concatenate(docs), return_inverse=True)
-            links = [runs.links[i] for i in used]
-            each = np.array([len(x) for x in links], np.int32)
-            pairs, number = np.unique(np.concatenate([np.zeros(0, np.int64), *links]), return_inverse=True)
+            sizes, links = runs.used(used)
+            each = sizes[:, 3].astype(np.int32)
+            pairs, number = np.unique(links, return_inverse=True)
             times = np.bincount(number, np.repeat(np.bincount(local, minlength=len(used)), each), len(pairs)).astype(np.int64)
-            sizes = np.column_stack([np.array([runs.sizes[i] for i in used], np.int64).reshape(-1, 3), each])
             cuts = np.r_[0, np.cumsum(n)]
             own = [local[a:b].astype(np.int32) for a, b in zip(cuts[:-1], cuts[1:])]
             sums = np.array([sizes[x].sum(0) for x in own])
@@ -225,6 +263,8 @@ def align_tokens(docs: DataFrame, letters: str, pieces: str) -> DataFrame:
 
 def token_groups(text: str, pair: Pair) -> list[tuple[list[int], list[int]]]:
     """The groups of one text as ids of both sides."""
-    a, b = pair.a.encode(" " + text, add_special_tokens=False).ids, pair.b.encode(text)
-    ends = pair.ends(" " + text, a, b) if text else None
-    return [(a[i:k], b[j:m]) for i, k, j, m in shared_cuts(*ends)] if ends else []
+    found = pair.encode(" " + text) if text else None
+    if found is None:
+        return []
+    a, b, *ends = found
+    return [(a[i:k].tolist(), b[j:m].tolist()) for i, k, j, m in shared_cuts(*ends)]

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
 
 from stratum.llm import alignment
@@ -24,8 +25,7 @@ def pair():
 
 def walk(pair, text):
     """Groups and linked ids of a text, token by token over the whole text."""
-    a, b = pair.a.encode(" " + text, add_special_tokens=False).ids, pair.b.encode(text)
-    ends = pair.ends(" " + text, a, b) if text else None
+    a, b, *ends = [x.tolist() for x in (text and pair.encode(" " + text)) or []] or [[], []]
     groups, links, i, j = [([], [])], [], 0, 0
     while ends and i < len(a):
         links.append((a[i], b[j]))
@@ -46,7 +46,7 @@ def test_cuts_are_all_shared_ends():
     for _ in range(300):
         size = rng.randint(1, 40)
         a, b = (sorted({size, *rng.sample(range(1, size + 1), rng.randint(0, size))}) for _ in range(2))
-        groups = alignment.shared_cuts(a, b)
+        groups = alignment.shared_cuts(np.array(a), np.array(b)).tolist()
         assert [a[g[1] - 1] for g in groups] == [b[g[3] - 1] for g in groups] == sorted(set(a) & set(b))
         assert [g[0] for g in groups] == [0, *(g[1] for g in groups[:-1])]
 
@@ -72,9 +72,10 @@ def test_alignment_and_corpus_counts(spark, pair):
 def test_long_texts_are_read_in_blocks(pair, monkeypatch):
     text = " ".join(random.Random(1).choices(["word", "a\n b", "", "x,", "\n"], k=3000))
     runs = alignment.Runs(pair)
-    whole = runs.numbers(text).tolist()
+    whole = runs.numbers([text])[0].tolist()
     monkeypatch.setattr(alignment, "BLOCK", 50)
-    assert runs.numbers(text).tolist() == whole
+    monkeypatch.setattr(alignment, "HELD", 9)
+    assert runs.numbers([text])[0].tolist() == whole
 
 
 def test_no_documents(spark):
