@@ -1,6 +1,10 @@
 """Log probabilities of texts under a byte-context model learned from the corpus, beside a
 word-frequency baseline.
 
+The chance of a word is the mean of two: that of its bytes after the bytes before, by prediction
+by partial matching, and the word's share of the corpus, which stands for a context of unlimited
+length. A text also adapts the model as it goes: words that it used before become likelier.
+
 Documents are dealt into buckets of a few megabytes. A bucket sends each of its words once,
 with its count, to the fragment of that word; the fragment adds the counts up and answers
 every bucket that asked. So the vocabulary can grow with the corpus without ever being in
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stratum.llm.ppm import ORDER, SHORT, ShortContexts, count_grams, grams, shortened, spell, sum_by_key
 from stratum.llm.storage import stored
-from stratum.llm.words import BLOCK, mix, utf8, word_spans
+from stratum.llm.words import BLOCK, mix, slices, utf8, word_spans
 
 BUCKET = 8 << 20        # bytes of text in a bucket, on average
 SHORT_PARTS = 64
@@ -169,27 +173,33 @@ def _spelled(symbols: np.ndarray, texts: np.ndarray, tokens: np.ndarray, keys: n
 
 
 def _score(train: int):
+    """Scores of a bucket's texts, about a megabyte at a time, from the totals it got back."""
     def run(docs: pa.Table, totals: pa.Table) -> pa.Table:
-        if not docs.num_rows:
-            return pa.table([pa.array([], pa.int64())] * 3 + [pa.array([], pa.float64())] * 2, names)
-        words, number, first, *spelled = _vocabulary(docs)
         place = totals.column("place").to_numpy()
-        keys, counts = _read(totals.filter(pa.array(place == 0)))
-        order = np.argsort(keys)
-        count = counts[order][np.searchsorted(keys[order], np.r_[words, _END_WORD])]
-        keys, chances = _read(totals.filter(pa.array(place == 1)), np.float32)
-        order = np.argsort(keys)
+        answers = []
+        for which, kind in ((0, np.int64), (1, np.float32)):
+            keys, found = _read(totals.filter(pa.array(place == which)), kind)
+            order = np.argsort(keys)
+            answers += [keys[order], found[order]]
+        parts = [_score_texts(part, train, *answers) for part in slices(docs.to_batches(), limit=BLOCK)]
+        return pa.concat_tables(parts) if parts else pa.table([pa.array([], k) for k in kinds], names)
+
+    def _score_texts(docs: pa.RecordBatch, train: int, words_known: np.ndarray, counts: np.ndarray,
+                     keys: np.ndarray, chances: np.ndarray) -> pa.Table:
+        words, number, first, *spelled = _vocabulary(pa.Table.from_batches([docs]))
+        count = counts[np.searchsorted(words_known, np.r_[words, _END_WORD])]
         logs = np.log10(count + 1.0)
         ends = np.arange(docs.num_rows)
         rows, number = np.r_[np.repeat(ends, np.diff(first)), ends], np.r_[number, np.full(len(ends), len(words))]
         # The whole word is the longest context of all; its counts are spread over the fragments.
-        prior = (10.0 ** _spelled(*spelled, keys[order], chances[order]) + count[number] / max(train, 1)) / 2
+        prior = (10.0 ** _spelled(*spelled, keys, chances) + count[number] / max(train, 1)) / 2
         return pa.table([
             docs.column("doc_id"), pa.array(np.diff(first) + 1),
             pa.array(np.bincount(rows, count[number] > 0, len(ends)).astype(np.int64)),
             pa.array(np.bincount(rows, logs[number], len(ends))),
             pa.array(adapted(rows, number, np.maximum(prior, 1e-300), len(ends)))], names)
     names = ["doc_id", "n_tokens", "n_known", "logs", "score"]
+    kinds = [pa.int64()] * 3 + [pa.float64()] * 2
     return run
 
 

@@ -223,3 +223,17 @@ def test_empty_tables_give_empty_results(spark):
     folder = fresh_folder(spark, "test-empty")
     token_files.write_token_files(docs, folder, file)
     assert token_files.token_checksums(token_files.read_token_files(spark, folder)).count() == 0
+
+
+def test_word_frequency_scores_are_plain_counts(spark):
+    texts = ["The cat sat", "the CAT ran\n", None, "", "a new word", "the the end"]
+    docs = spark.createDataFrame([(t, i, "x") for i, t in enumerate(texts)], "text string, doc_id int, learn string")
+    found = {r["doc_id"]: r for r in score_texts(docs, "doc_id != 4").collect()}
+    split = [[*(t or "").lower().split(), "</end>"] for t in texts]
+    counts = Counter(w for i, words in enumerate(split) if i != 4 for w in words)
+    n, kinds = sum(counts.values()), len(counts)
+    for i, words in enumerate(split):
+        base = sum(np.log10((counts[w] + 1) / (n + kinds + 1)) for w in words)
+        assert (found[i]["n_tokens"], found[i]["n_known"], found[i]["train_tokens"]) == (len(words), sum(w in counts for w in words), n)
+        assert found[i]["base_score"] == pytest.approx(base)
+        assert found[i]["score"] < 0
