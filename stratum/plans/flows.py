@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructField, StructType
 
 from stratum.functions.dates import month_start, utc_date
 from stratum.operators.dedup import earliest, latest
@@ -43,13 +43,14 @@ def _bucket(col: str, buckets: int) -> Column:
 # --- silver orders -----------------------------------------------------------------
 
 def _order_state(wh: Warehouse) -> DataFrame:
-    """Every order's stored newest version, loaded or not, in source columns."""
+    """Every order's stored newest version, loaded or not, in source columns, with the month
+    under which silver holds it."""
     silver = wh.read("silver_orders").select(
         "order_id", "customer_id", "product_id",
         F.date_format("order_date", "yyyy-MM-dd").alias("order_date"),
-        "amount", "order_status", "updated_at")
+        "amount", "order_status", "updated_at", "order_month")
     rejected = wh.read(QUARANTINE, QUARANTINE_SCHEMA).select(*orders.SOURCE_COLUMNS)
-    return silver.unionByName(rejected)
+    return silver.unionByName(rejected, allowMissingColumns=True)
 
 
 def merge_order_batch(wh: Warehouse, batch: DataFrame, run_time: Column,
@@ -63,8 +64,9 @@ def merge_order_batch(wh: Warehouse, batch: DataFrame, run_time: Column,
     rules they break.
     """
     newest = orders.newest_versions(batch).persist()
-    stored = _order_state(wh).join(newest.select("order_id"), "order_id", "left_semi")
-    merged = latest(stored.unionByName(newest), orders.ORDER_KEY, orders.RECENCY)
+    # Read once: gives the stored versions and the months to rewrite.
+    stored = _order_state(wh).join(newest.select("order_id"), "order_id", "left_semi").persist()
+    merged = latest(stored.drop("order_month").unionByName(newest), orders.ORDER_KEY, orders.RECENCY)
     classified = orders.classify(merged).persist()
     # Counting the rules materializes the classified rows once for both writes below.
     report = {r["rule"]: r["violations"] for r in violations(
@@ -80,15 +82,16 @@ def merge_order_batch(wh: Warehouse, batch: DataFrame, run_time: Column,
     # Each order lives in exactly one of the two tables: its key is cleared from both
     # and its row written to the one it now belongs in.
     wh.upsert_partitions("silver_orders", conform(silver_rows, "silver_orders"), ["order_id"],
-                         "order_month", delete_keys=keys)
+                         "order_month", delete_keys=keys,
+                         old_partitions=stored.where("order_month IS NOT NULL").select("order_month"))
     wh.upsert_partitions(QUARANTINE, rejects, ["order_id"], "order_bucket", QUARANTINE_SCHEMA,
                          delete_keys=keys, partition_of_key=_bucket("order_id", ORDER_BUCKETS))
     if batch_id is not None:
         log = wh.spark.createDataFrame([(batch_id, k, int(v)) for k, v in report.items()],
                                        "batch_id long, rule string, violations long")
         wh.replace_partitions(QUALITY_LOG, log, "batch_id", [batch_id], log.schema, reads_target=False)
-    newest.unpersist()
-    classified.unpersist()
+    for held in (newest, stored, classified):
+        held.unpersist()
     return report
 
 
@@ -152,10 +155,11 @@ def refresh_order_fact(wh: Warehouse, order_ids: DataFrame | None = None) -> lis
         silver, fact = (t.join(order_ids, "order_id", "left_semi") for t in (silver, fact))
     rows = conform(facts.with_partition(facts.order_fact(silver, silver_customers_table(wh))), "gold_fact_orders")
     gone = fact.join(silver.select("order_id"), "order_id", "left_anti").checkpoint()
-    touched = wh.upsert_partitions("gold_fact_orders", rows, ["order_id"], "order_month")
+    note = lambda months: note_periods(wh, MONTH, months)
+    touched = wh.upsert_partitions("gold_fact_orders", rows, ["order_id"], "order_month", before_write=note)
     if not gone.isEmpty():
         none = wh.spark.createDataFrame([], rows.schema)
-        touched += wh.upsert_partitions("gold_fact_orders", none, ["order_id"], "order_month", delete_keys=gone)
+        touched += wh.upsert_partitions("gold_fact_orders", none, ["order_id"], "order_month", delete_keys=gone, before_write=note)
     return list(dict.fromkeys(touched))
 
 
@@ -171,13 +175,12 @@ PRODUCT_REJECTS = "gold_dim_product_rejects"
 def apply_product_extract(wh: Warehouse, extract: DataFrame, extract_date: dt.date) -> None:
     """Apply one complete catalogue extract to the stored product dimension.
 
-    The new dimension passes through a reliable checkpoint and then replaces the table
-    in one overwrite, so each extract's changes land as one step. Products
-    rejected for conflicting listings are recorded with the extract date.
+    The new dimension is a version of its own that replaces the table in one step, so no
+    product is ever without a current version. Products rejected for conflicting listings are
+    recorded with the extract date first.
     """
     dim = wh.read("gold_dim_product")
     new_dim, rejected = products.apply_extract(dim, extract, extract_date)
-    wh.overwrite("gold_dim_product", conform(new_dim, "gold_dim_product").checkpoint())
     wh.replace_partitions(PRODUCT_REJECTS, rejected.withColumn("snapshot_date", F.lit(extract_date)),
                           "snapshot_date", [extract_date],
                           StructType([StructField("product_id", StringType()),
@@ -185,6 +188,7 @@ def apply_product_extract(wh: Warehouse, extract: DataFrame, extract_date: dt.da
                                       StructField("snapshot_date", LAYER_TABLES["gold_dim_product"][0]
                                                   ["effective_start_date"].dataType)]),
                           reads_target=False)
+    wh.switch("gold_dim_product", conform(new_dim, "gold_dim_product"))
 
 
 def fold_product_extracts(wh: Warehouse, snapshots: DataFrame, stepwise: bool = False) -> DataFrame:
@@ -198,12 +202,14 @@ def fold_product_extracts(wh: Warehouse, snapshots: DataFrame, stepwise: bool =
     dim = wh.read("gold_dim_product")
     known = dim.agg(F.max("effective_start_date")).first()[0]
     pending = [d for d in dates if known is None or d > known]
+    if pending and known is not None:
+        note_periods(wh, CATALOGUE, [known])
     if not stepwise and known is None and len(pending) > 1:
         history = snapshots.where(F.col("snapshot_date") < F.lit(pending[-1]))
         accepted, rejected = products.accepted_listings(history)
-        wh.overwrite("gold_dim_product", conform(products.product_dimension(history), "gold_dim_product"))
         wh.overwrite(PRODUCT_REJECTS, rejected.select("product_id", "distinct_listings", "snapshot_date"),
                      ["snapshot_date"])
+        wh.switch("gold_dim_product", conform(products.product_dimension(history), "gold_dim_product"))
         pending = pending[-1:]
     for day in pending:
         extract = snapshots.where(F.col("snapshot_date") == F.lit(day)).drop("snapshot_date")
@@ -211,10 +217,6 @@ def fold_product_extracts(wh: Warehouse, snapshots: DataFrame, stepwise: bool =
     return wh.read("gold_dim_product")
 
 
-def last_product_change(wh: Warehouse) -> dt.date | None:
-    return wh.read("gold_dim_product").agg(F.max("effective_start_date")).first()[0]
-
-
 def months_of_changed_products(wh: Warehouse, since: dt.date | None) -> list[object]:
     """Months of the order fact that hold orders, placed after ``since``, of products whose
     version opened or closed after it: their category may differ from what reports hold."""
@@ -251,7 +253,7 @@ def merge_click_batch(wh: Warehouse, batch: DataFrame) -> list[object]:
     winners = earliest(stored.unionByName(firsts), ["event_id"], clicks.FIRST_DELIVERY)
     rows = winners.withColumn("event_date", utc_date(F.col("event_timestamp")))
     return wh.upsert_partitions("gold_fact_clickstream", conform(rows, "gold_fact_clickstream"),
-                                ["event_id"], "event_date")
+                                ["event_id"], "event_date", before_write=lambda days: note_periods(wh, DAY, days))
 
 
 def days_of_clicks(wh: Warehouse, batch: DataFrame) -> set[object]:
@@ -286,28 +288,30 @@ def materialize_reports(wh: Warehouse) -> list[str]:
     created = []
     fact = order_fact_table(wh)
     for table, (period, build) in _report_builders(wh).items():
-        if not wh.has_data(table):
+        if not wh.is_complete(table):
             wh.overwrite(table, build(fact), [period])
             created.append(table)
-    if not wh.has_data(FUNNEL) and wh.has_data("gold_fact_clickstream"):
+    if not wh.is_complete(FUNNEL) and wh.has_data("gold_fact_clickstream"):
         wh.overwrite(FUNNEL, clicks.daily_funnel(click_fact_table(wh)), ["event_date"])
         created.append(FUNNEL)
     return created
 
 
 def refresh_reports(wh: Warehouse, touched_months: Sequence[object],
-                    touched_days: Sequence[object] = ()) -> None:
-    """Recompute only the touched periods of the stored reports and replace them; a
-    period left without facts disappears. Equal to a full recompute."""
+                    touched_days: Sequence[object] = (), current: Sequence[str] = ()) -> None:
+    """Recompute only the touched periods of the stored reports, except those in ``current``,
+    and replace them; a period left without facts disappears. Equal to a full recompute."""
     months = [m for m in touched_months if m is not None]
     if months:
         fact = wh.read("gold_fact_orders").where(F.col("order_month").isin(months)).drop("order_month")
         for table, (period, build) in _report_builders(wh).items():
+            if table in current:
+                continue
             rows = build(fact)
             wh.replace_partitions(table, rows, period, months, _stored_schema(wh, table, rows),
                                   reads_target=False)
     days = [d for d in touched_days if d is not None]
-    if days or None in touched_days:
+    if FUNNEL not in current and (days or None in touched_days):
         cond = F.col("event_date").isin(days) if days else F.lit(False)
         if None in touched_days:
             cond = cond | F.col("event_date").isNull()
@@ -316,6 +320,32 @@ def refresh_reports(wh: Warehouse, touched_months: Sequence[object],
                               _stored_schema(wh, FUNNEL, rows), reads_target=False)
 
 
+# What the reports have yet to take up: months and days of rewritten facts, and the newest
+# product version before a catalogue change.
+PENDING = "control_periods_to_refresh"
+PENDING_SCHEMA = StructType([StructField("kind", StringType()), StructField("period", DateType())])
+MONTH, DAY, CATALOGUE = "order month", "click day", "catalogue since"
+
+
+def note_periods(wh: Warehouse, kind: str, periods: Sequence[object]) -> None:
+    """Record periods before their facts change: a run that stops before the reports are
+    refreshed leaves them to the next one, which finds no change in the facts any more."""
+    wh.append(PENDING, wh.spark.createDataFrame([(kind, p) for p in periods], PENDING_SCHEMA).coalesce(1))
+
+
+def bring_reports_up_to_date(wh: Warehouse) -> list[object]:
+    """Store the reports that are missing and refresh all recorded periods of the others;
+    returns the months refreshed. The record is cleared last."""
+    created = materialize_reports(wh)
+    noted: dict[str, set] = {MONTH: set(), DAY: set(), CATALOGUE: set()}
+    for r in wh.read(PENDING, PENDING_SCHEMA).distinct().collect():
+        noted[r["kind"]].add(r["period"])
+    months = noted[MONTH].union(months_of_changed_products(wh, min(noted[CATALOGUE], default=None)))
+    refresh_reports(wh, sorted(m for m in months if m is not None), list(noted[DAY]), created)
+    wh.overwrite(PENDING, wh.spark.createDataFrame([], PENDING_SCHEMA))
+    return sorted(m for m in months if m is not None)
+
+
 def _stored_schema(wh: Warehouse, table: str, rows: DataFrame) -> StructType:
     """The stored table's schema, or that of the new rows while it holds no data file
     (an empty partitioned write leaves none)."""

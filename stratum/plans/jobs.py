@@ -8,6 +8,7 @@ maintains, read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,10 @@ from stratum.sources.layers import LAYER_TABLES, Warehouse, conform
 from stratum.streaming import batches, files
 
 WATERMARKS = "control_ingestion_watermarks"
+# Landed extracts that have reached bronze, one row for each run that landed any.
+LOADS = "control_landing_loads"
+EXTRACTS = "landing/erp/orders/*/*"
+REFRESH_DATES = (dt.date(2026, 10, 1), dt.date(2026, 12, 1), dt.date(2027, 3, 1))
 # Load time splitting the order history into an initial load and a later increment.
 ORDER_INCREMENT_FROM = dt.datetime(2026, 12, 20, tzinfo=dt.timezone.utc)
 
@@ -35,28 +40,53 @@ def extract_orders(wh: Warehouse, source: DataFrame, watermarks: DataFrame,
                    run_date: dt.date, run_time_: dt.datetime) -> DataFrame | None:
     """Land source orders changed since the stored 'orders' watermark as JSON under the
     run date and store the advanced watermark table; returns the landed folder's rows
-    (None when nothing was new, in which case nothing is landed or changed)."""
-    rows = extract.changed_since(source.select(*orders.SOURCE_COLUMNS),
-                                 extract.mark_of(watermarks, "orders"))
-    folder = landed_folder(wh, run_date, run_time_)
+    (None when nothing was new, in which case nothing is landed).
+
+    A run that stopped after landing may not have stored its watermark, so extracts that are
+    still to be loaded count as well: their orders are not landed twice."""
+    mark = extract.mark_of(watermarks, "orders")
+    waiting = folders_to_load(wh)
+    found = extract.landed_max(read_landed_orders(wh.spark, waiting)) if waiting else None
+    ahead = found is not None and wh.spark.range(1).select(found > mark).first()[0]
+    if ahead:
+        mark = found
+        watermarks = extract.advance(watermarks, "orders", mark, utc_instant(run_time_))
+    rows = extract.changed_since(source.select(*orders.SOURCE_COLUMNS), mark)
     if rows.isEmpty():
-        if not wh.has_data(WATERMARKS):
-            wh.overwrite(WATERMARKS, watermarks.select(*extract.WATERMARK_COLUMNS))
+        if ahead or not wh.has_data(WATERMARKS):
+            wh.switch(WATERMARKS, watermarks.select(*extract.WATERMARK_COLUMNS))
         return None
+    folder = landed_folder(wh, run_date, run_time_)
     # The new watermark is observed on the rows as they are written (one source read).
     metrics = landing.land_json(rows, folder, change_column="updated_at")
     mark = F.timestamp_micros(F.lit(metrics["max_change"]))
-    advanced = extract.advance(watermarks, "orders", mark, utc_instant(run_time_)).checkpoint()
-    wh.overwrite(WATERMARKS, advanced)
+    wh.switch(WATERMARKS, extract.advance(watermarks, "orders", mark, utc_instant(run_time_)))
     return read_landed_orders(wh.spark, folder)
 
 
 def landed_folder(wh: Warehouse, run_date: dt.date, run_time_: dt.datetime) -> str:
-    """Where one extract lands: its own folder under the run date."""
-    return f"{wh.root}/landing/erp/orders/{run_date.isoformat()}/extract-{run_time_.strftime('%Y%m%dT%H%M%S')}"
+    """Where one extract lands: a new folder under the run date."""
+    return (f"{wh.root}/landing/erp/orders/{run_date.isoformat()}/"
+            f"extract-{run_time_.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}")
+
+
+def folders_to_load(wh: Warehouse) -> list[str]:
+    """Extracts that landed completely and have no load record, oldest first."""
+    loaded = {r["folder"] for r in wh.read(LOADS).collect()} if wh.has_data(LOADS) else set()
+    return [f for f in wh.finished(EXTRACTS) if f not in loaded]
+
 
+def load_landed_extracts(wh: Warehouse, run_time_: dt.datetime) -> int:
+    """Load every landed extract that has no load record yet, whichever run landed it, and
+    record it; returns the rows loaded."""
+    rows = 0
+    for folder in folders_to_load(wh):
+        rows += load_landing_to_bronze(wh, folder, run_time_)
+        wh.append(LOADS, wh.spark.createDataFrame([(folder, run_time_)], "folder string, loaded_at timestamp"))
+    return rows
 
-def read_landed_orders(spark: SparkSession, folder: str) -> DataFrame:
+
+def read_landed_orders(spark: SparkSession, folder: str | list[str]) -> DataFrame:
     """Landed order JSON read back with the source schema (microseconds kept)."""
     schema = LAYER_TABLES["bronze_orders"][0]
     source_schema = type(schema)([schema[c] for c in orders.SOURCE_COLUMNS])
@@ -83,17 +113,19 @@ def load_landing_to_bronze(wh: Warehouse, landing_dir: str, run_time_: dt.dateti
     if not landing.folder_has_files(wh.spark, landing_dir):
         return 0
     lines = landing.numbered_lines(wh.spark, landing_dir)
-    # A file is loaded once, also when its folder is offered again.
-    for table, column in (("bronze_orders", "source_file_path"), ("bronze_orders_quarantine", "file_path")):
-        if landing.folder_has_files(wh.spark, wh.path(table)):
-            known = wh.read(table).select(F.col(column).alias("file_path")).distinct()
-            lines = lines.join(known, "file_path", "left_anti")
-    # Both writes below read these lines; the first one changes what counts as known.
+    # A file is loaded once, also when its folder is offered again. Its bad lines are set aside
+    # first: a file in bronze is done, and after a stop in between only its rows are missing.
+    if landing.folder_has_files(wh.spark, wh.path("bronze_orders")):
+        known = wh.read("bronze_orders").select(F.col("source_file_path").alias("file_path")).distinct()
+        lines = lines.join(known, "file_path", "left_anti")
+    # Both writes below read these lines; the second one changes what counts as known.
     lines = lines.checkpoint()
     good, bad = landing.parse_order_lines(lines, utc_instant(run_time_))
+    if landing.folder_has_files(wh.spark, wh.path("bronze_orders_quarantine")):
+        bad = bad.join(wh.read("bronze_orders_quarantine").select("file_path").distinct().checkpoint(), "file_path", "left_anti")
     loaded = Observation()
-    wh.append("bronze_orders", good.observe(loaded, F.count(F.lit(1)).alias("rows")))
     wh.append("bronze_orders_quarantine", bad)
+    wh.append("bronze_orders", good.observe(loaded, F.count(F.lit(1)).alias("rows")))
     return int(loaded.get["rows"])
 
 
@@ -108,19 +140,25 @@ def silver_orders_replay(spark: SparkSession, folder: str) -> DataFrame:
 def load_customers(wh: Warehouse, versions: DataFrame, watermarks: DataFrame,
                    run_time_: dt.datetime) -> DataFrame:
     """Bring silver customers up to date: rows past the stored 'customers' watermark are the
-    increment, and an empty warehouse first gets the rows up to it; they are appended to
-    bronze, upserted with recency, and the watermark advances to the greatest loaded
-    ``updated_at``."""
+    increment, and an empty warehouse gets the rows up to it as well; they are upserted with
+    recency, appended to bronze, and the watermark advances to the greatest loaded
+    ``updated_at``.
+
+    A stopped run can be repeated: the upsert then changes nothing, and rows that it had
+    appended past the watermark are not appended again."""
     mark = extract.mark_of(watermarks, "customers")
     cols = ["customer_id", *customers.ATTRIBUTES, "updated_at", "ingestion_timestamp"]
-    initial = versions.where(~F.coalesce(F.col("updated_at") > mark, F.lit(False))).select(*cols)
     increment = extract.changed_since(versions, mark).select(*cols)
     stamp = utc_instant(run_time_)
-    for part in ([increment] if wh.has_data("bronze_customers") else [initial, increment]):
-        wh.append("bronze_customers", part)
-        flows.merge_customer_batch(wh, part, stamp)
+    loaded = wh.is_complete("bronze_customers")
+    part = increment if loaded else versions.select(*cols)
+    flows.merge_customer_batch(wh, part, stamp)
+    if loaded:
+        appended = extract.changed_since(wh.read("bronze_customers"), mark)
+        part = part if appended.isEmpty() else part.exceptAll(appended.select(*cols).checkpoint())
+    wh.append("bronze_customers", part)
     newest = extract.landed_max(increment)
-    wh.overwrite(WATERMARKS, extract.advance(watermarks, "customers", newest, stamp).checkpoint())
+    wh.switch(WATERMARKS, extract.advance(watermarks, "customers", newest, stamp))
     return flows.silver_customers_table(wh)
 
 
@@ -239,20 +277,20 @@ def run_order_flow(wh: Warehouse, source_orders: DataFrame, snapshots: DataFrame
                    customer_versions: DataFrame, watermarks: DataFrame,
                    run_date: dt.date, run_time_: dt.datetime) -> None:
     """Extract, land, load bronze, stream silver, fold products, load customers, refresh
-    the fact and store both revenue reports (refreshing the months that changed)."""
+    the fact and store both revenue reports (refreshing the months that changed).
+
+    A run that stops anywhere is made good by the next one: what landed, what the stream has
+    yet to merge and which periods the reports have yet to take up is all recorded."""
     stamp = utc_instant(run_time_)
     stored_marks = wh.read(WATERMARKS) if wh.has_data(WATERMARKS) else watermarks
-    if extract_orders(wh, source_orders, stored_marks, run_date, run_time_) is not None:
-        # Only what this run landed is loaded, so a rerun adds nothing to bronze.
-        load_landing_to_bronze(wh, landed_folder(wh, run_date, run_time_), run_time_)
+    extract_orders(wh, source_orders, stored_marks, run_date, run_time_)
+    load_landed_extracts(wh, run_time_)
     batches.silver_orders_stream(wh, wh.path("bronze_orders"), f"{wh.root}/_checkpoints/silver_orders",
                                  stamp, max_files_per_batch=None)
-    since = flows.last_product_change(wh)
     flows.fold_product_extracts(wh, snapshots)
-    flows.merge_customer_batch(wh, customer_versions, stamp)
-    touched = flows.refresh_order_fact(wh)
-    if not flows.materialize_reports(wh):
-        flows.refresh_reports(wh, {*touched, *flows.months_of_changed_products(wh, since)})
+    load_customers(wh, customer_versions, wh.read(WATERMARKS), run_time_)
+    flows.refresh_order_fact(wh)
+    flows.bring_reports_up_to_date(wh)
 
 
 def orders_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,22 +321,25 @@ def _loaded_at(wh: Warehouse, run_time_: dt.datetime) -> DataFrame:
 
 
 def refresh_after_landing(wh: Warehouse, versions: DataFrame, customer_versions: DataFrame,
-                          snapshots: DataFrame, landing_root: str, run_time_: dt.datetime) -> list:
-    """Store the reports from the existing order history, then load newly landed order
-    files through bronze, silver and the fact, and refresh only the report months they
-    touched (before and after each change). Returns the touched months."""
+                          snapshots: DataFrame, landing_root: str, run_time_: dt.datetime,
+                          clicks_before: DataFrame, clicks_since: DataFrame) -> list:
+    """Store the reports from the existing orders and clicks, then load newly landed order
+    files through bronze, silver and the fact, and later clicks into theirs, and refresh only
+    the report months and days they touched (before and after each change). Returns the
+    refreshed months."""
     stamp = run_time()
     flows.merge_customer_batch(wh, customer_versions, stamp)
     flows.merge_order_batch(wh, versions, stamp)
     flows.refresh_order_fact(wh)
     flows.fold_product_extracts(wh, snapshots)
-    flows.materialize_reports(wh)
+    flows.merge_click_batch(wh, clicks_before)
+    flows.bring_reports_up_to_date(wh)
     load_landing_to_bronze(wh, landing_root, run_time_)
     new_rows = _loaded_at(wh, run_time_)
     flows.merge_order_batch(wh, new_rows, stamp)
-    touched = flows.refresh_order_fact(wh, new_rows)
-    flows.refresh_reports(wh, touched)
-    return touched
+    flows.refresh_order_fact(wh, new_rows)
+    flows.merge_click_batch(wh, clicks_since)
+    return flows.bring_reports_up_to_date(wh)
 
 
 def nightly_run(wh: Warehouse, bronze_history: DataFrame, source_orders: DataFrame, watermarks: DataFrame,
@@ -313,28 +354,24 @@ def nightly_run(wh: Warehouse, bronze_history: DataFrame, source_orders: DataFra
         # A new warehouse starts from the bronze history delivered so far.
         wh.append("bronze_orders", conform(bronze_history, "bronze_orders"))
     marks = wh.read(WATERMARKS) if wh.has_data(WATERMARKS) else watermarks
-    landed = extract_orders(wh, source_orders.select(*orders.SOURCE_COLUMNS), marks, run_date, run_time_)
+    extract_orders(wh, source_orders.select(*orders.SOURCE_COLUMNS), marks, run_date, run_time_)
     files.ingest_files(wh.spark, click_root, wh.path("bronze_clickstream_events"),
                        f"{wh.root}/_checkpoints/click_ingest", landing.schema_path(wh.root, "clickstream"),
                        clicks.EVENT_COLUMNS, run_time=run_time_, timestamp_columns=("event_timestamp",))
     load_landing_to_bronze(wh, landing_root, run_time_)
-    if landed is not None:
-        load_landing_to_bronze(wh, landed_folder(wh, run_date, run_time_), run_time_)
+    load_landed_extracts(wh, run_time_)
     batches.silver_orders_stream(wh, wh.path("bronze_orders"), f"{wh.root}/_checkpoints/silver_orders",
                                  stamp, max_files_per_batch=None)
-    since = flows.last_product_change(wh)
     flows.fold_product_extracts(wh, snapshots)
     load_customers(wh, customer_versions, wh.read(WATERMARKS), run_time_)
     # The customer dimension is rebuilt from the whole bronze customer history: one
     # windowed pass per customer over its versions.
     wh.overwrite("gold_dim_customer",
                  conform(customers.customer_dimension(wh.read("bronze_customers")), "gold_dim_customer"))
-    months = flows.refresh_order_fact(wh)
-    days: set = set()
+    flows.refresh_order_fact(wh)
     batches.click_fact_stream(wh, wh.path("bronze_clickstream_events"), f"{wh.root}/_checkpoints/click_fact",
-                              max_files_per_batch=None, on_days=days.update)
-    if not flows.materialize_reports(wh):
-        flows.refresh_reports(wh, {*months, *flows.months_of_changed_products(wh, since)}, list(days))
+                              max_files_per_batch=None)
+    flows.bring_reports_up_to_date(wh)
     tables = ["bronze_orders", "bronze_clickstream_events", "bronze_customers", "silver_orders",
               flows.QUARANTINE, "silver_customers", "gold_dim_product", "gold_dim_customer", "gold_fact_orders",
               "gold_fact_clickstream", flows.CATEGORY, flows.REGION, flows.FUNNEL]
@@ -348,3 +385,66 @@ def nightly_run(wh: Warehouse, bronze_history: DataFrame, source_orders: DataFra
             F.lit(t).alias("table_name"), "stored_rows")
         counts = one if counts is None else counts.unionByName(one)
     return counts
+
+
+# --- reports after every delivery --------------------------------------------------
+
+SNAPSHOTS = "report_snapshots"
+SNAPSHOT_COLUMNS = ("run_date date, report string, period date, label string, total_revenue double, "
+                    "order_count bigint, unique_customers bigint, event_count bigint")
+
+
+def take_deliveries(wh: Warehouse, raw, run_date: dt.date, until: dt.date | None) -> None:
+    """Bring the whole warehouse and its three reports up to date with what arrived since the
+    last run and before ``until`` (all that remains if None), and keep the reports as they then
+    stand under ``run_date``.
+
+    The watermark 'deliveries' is stored last. A run that stopped is repeated from the same
+    rows: merges change nothing twice, and bronze is only given rows it doesn't hold yet."""
+    stamp = utc_instant(dt.datetime.combine(run_date, dt.time(), dt.timezone.utc))
+    marks = wh.read(WATERMARKS) if wh.has_data(WATERMARKS) else wh.spark.createDataFrame(
+        [], "source_name string, last_watermark string, updated_at timestamp")
+    since = extract.mark_of(marks, "deliveries")
+    arrived = F.col("ingestion_timestamp")
+    new = (arrived >= since) & (arrived < utc_instant(dt.datetime.combine(until, dt.time(), dt.timezone.utc))) if until else (
+        arrived.isNull() | (arrived >= since))
+    taken = {"bronze_orders": raw.order_versions.where(new), "bronze_clickstream_events": raw.click_events.where(new),
+             "bronze_customers": raw.customer_versions.where(new)}
+    snapshots = raw.product_snapshots if until is None else raw.product_snapshots.where(F.col("snapshot_date") < F.lit(until))
+    for table, rows in taken.items():
+        if wh.read(table).where(new).isEmpty():
+            wh.append(table, conform(rows, table))
+    flows.merge_customer_batch(wh, taken["bronze_customers"], stamp)
+    flows.merge_order_batch(wh, taken["bronze_orders"], stamp)
+    flows.fold_product_extracts(wh, snapshots)
+    flows.refresh_order_fact(wh)
+    flows.merge_click_batch(wh, taken["bronze_clickstream_events"])
+    flows.bring_reports_up_to_date(wh)
+    stand = reports_as_they_stand(wh).withColumn("run_date", F.lit(run_date))
+    wh.replace_partitions(SNAPSHOTS, stand, "run_date", [run_date], stand.schema, reads_target=False)
+    if until is not None:
+        end = utc_instant(dt.datetime.combine(until, dt.time(), dt.timezone.utc))
+        wh.switch(WATERMARKS, extract.advance(marks, "deliveries", end, stamp))
+
+
+def reports_as_they_stand(wh: Warehouse) -> DataFrame:
+    """The three stored reports in one table: report, period, label and their measures."""
+    none = F.lit(None).cast("long")
+    category = flows.stored_report(wh, flows.CATEGORY, reports.CATEGORY_COLUMNS).select(
+        F.lit("category").alias("report"), F.col("month").alias("period"), F.col("category").alias("label"),
+        "total_revenue", "order_count", none.alias("unique_customers"), none.alias("event_count"))
+    region = flows.stored_report(wh, flows.REGION, reports.REGION_COLUMNS).select(
+        F.lit("region"), "month", "region", "total_revenue", "order_count", "unique_customers", none)
+    funnel = funnel_report(wh).select(
+        F.lit("funnel"), "event_date", "event_type", F.lit(None).cast("double"), none, "unique_users", "event_count")
+    return category.union(region).union(funnel)
+
+
+def nightly_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored reports after each of three runs, which take what had arrived by October,
+    by December and in all."""
+    raw = _inputs(spark, folder)
+    wh = warehouse(spark, "report-refresh")
+    for run_date in REFRESH_DATES:
+        take_deliveries(wh, raw, run_date, None if run_date == REFRESH_DATES[-1] else run_date)
+    return wh.read(SNAPSHOTS).select(*(c.split()[0] for c in SNAPSHOT_COLUMNS.split(", ")))

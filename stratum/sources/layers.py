@@ -13,14 +13,15 @@ writes:
   relation. A retry recomputes the same contents, so a rewrite can be repeated.
 
 There is no transaction log: a single writer per table is assumed, and a reader during
-a rewrite may see some partitions old and some new.
+a rewrite may see some partitions old and some new. Tables that must never be seen half
+written (``VERSIONED``) are replaced whole, in one step.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -97,6 +98,10 @@ def ddl(schema: StructType) -> str:
     return ", ".join(parts)
 
 
+#: Tables replaced as a whole, in one step: each write is a version folder of its own.
+VERSIONED = ("gold_dim_product", "control_ingestion_watermarks")
+
+
 class Warehouse:
     """Layer tables under one root folder."""
 
@@ -107,7 +112,20 @@ class Warehouse:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        """The table's folder; of a versioned table the newest version whose write finished."""
+        versions = self.finished(f"_versions/{table}/*") if table in VERSIONED else []
+        return versions[-1] if versions else f"{self.root}/{table}"
+
+    def finished(self, pattern: str) -> list[str]:
+        """Folders under the root that match ``pattern`` and were written to the end, by name."""
+        found = self._file_system().globStatus(self._path(f"{self.root}/{pattern}/_SUCCESS"))
+        return sorted(status.getPath().getParent().toString() for status in found or [])
+
+    def _path(self, path: str):
+        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _file_system(self):
+        return self._path(self.root).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def name(self, table: str) -> str:
         return f"{self.database}.{table}"
@@ -132,10 +150,11 @@ class Warehouse:
 
     def has_data(self, table: str) -> bool:
         """True once the table's folder exists."""
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+        return bool(self._file_system().exists(self._path(self.path(table))))
+
+    def is_complete(self, table: str) -> bool:
+        """True once a write of the table has finished."""
+        return bool(self._file_system().exists(self._path(f"{self.path(table)}/_SUCCESS")))
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         """Current contents, with partitions discovered from the folder; empty if never written."""
@@ -153,7 +172,9 @@ class Warehouse:
     def upsert_partitions(self, table: str, rows: DataFrame, keys: Sequence[str],
                           partition_col: str, schema: StructType | None = None,
                           delete_keys: DataFrame | None = None,
-                          partition_of_key: Column | None = None) -> list[object]:
+                          partition_of_key: Column | None = None,
+                          old_partitions: DataFrame | None = None,
+                          before_write: Callable[[list[object]], None] | None = None) -> list[object]:
         """Replace the stored rows of the given keys with ``rows``, rewriting only the
         partitions that held those keys before or hold them now; returns those partitions.
 
@@ -161,7 +182,11 @@ class Warehouse:
         row. When the partition is a function of the key (``partition_of_key``, e.g. a hash
         bucket), the touched partitions follow from the keys alone; otherwise the stored
         rows of the keys are found with a semi join, which reads only the key and
-        partition columns of the table.
+        partition columns of the table. A caller that has read those rows already passes their
+        partitions as ``old_partitions``.
+
+        ``before_write`` is called with the touched partitions before any is rewritten, so that
+        what depends on them can be recorded and survives a stop in between.
         """
         if schema is None:
             schema = LAYER_TABLES[table][0]
@@ -177,12 +202,16 @@ class Warehouse:
         key_rows = (delete_keys if delete_keys is not None else rows).select(*keys).distinct()
         if partition_of_key is not None:
             touched_df = key_rows.select(partition_of_key.alias(partition_col))
+        elif old_partitions is not None:
+            touched_df = old_partitions.select(partition_col).union(rows.select(partition_col))
         else:
             old_parts = current.join(key_rows, list(keys), "left_semi").select(partition_col)
             touched_df = old_parts.union(rows.select(partition_col))
         touched = sorted({r[0] for r in touched_df.distinct().collect()},
                          key=lambda v: (v is None, v))
         if touched:
+            if before_write is not None:
+                before_write(touched)
             in_touched = F.col(partition_col).isin([v for v in touched if v is not None])
             if None in touched:
                 in_touched = in_touched | F.col(partition_col).isNull()
@@ -204,6 +233,18 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(table))
 
+    def switch(self, table: str, df: DataFrame) -> None:
+        """Replace all rows of a versioned table in one step.
+
+        The rows go to a new folder. Readers take it up once it is complete, so a failed write
+        leaves the table as it was, and ``df`` may read the table. Earlier versions stay on
+        storage until a retention job removes them.
+        """
+        number = len(self.finished(f"_versions/{table}/*")) + 1
+        df.write.parquet(f"{self.root}/_versions/{table}/{number:09d}-{uuid.uuid4().hex[:8]}")
+        if self.exists(table):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{self.path(table)}'")
+
     def replace_partitions(self, table: str, rows: DataFrame, partition_col: str,
                            touched: Sequence[object], schema: StructType | None = None,
                            reads_target: bool = True) -> None:
