@@ -1,6 +1,7 @@
 """Stored jobs on their second run, after a stop, and when orders or values move."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,6 +101,21 @@ def test_schema_takes_a_text_value_from_the_last_of_many_files(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).where("product_id = 'A-1'").count() == 1
 
 
+def test_fields_may_change_between_runs(spark, tmp_path):
+    landing_dir, out, store = (str(tmp_path / name) for name in ("in", "out", "schema"))
+    os.mkdir(landing_dir)
+    runs = ['{"id": 17, "at": "2026-05-04T12:00:00.000001Z", "ok": true}', '{"id": "A-1", "n": 1}', "",
+            '{"id": 1.50, "n": 2.5, "ok": "maybe", "new": false}']
+    for i, line in enumerate(runs):
+        if line:
+            with open(f"{landing_dir}/{i}.json", "w") as file:
+                file.write(line + "\n")
+        files.ingest_files(spark, landing_dir, out, str(tmp_path / "c"), store, timestamp_columns=("at",))
+    rows = files.read_ingested(spark, out, store)
+    found = {r["id"]: (r["at"] and r["at"].microsecond, r["ok"], r["n"], r["new"]) for r in rows.collect()}
+    assert found == {"17": (1, "true", None, None), "A-1": (None, None, 1.0, None), "1.50": (None, "maybe", 2.5, False)}
+
+
 def test_last_microsecond_of_a_day_is_in_it(spark):
     last = spark.range(1).select(utc_date(F.timestamp_micros(F.lit(253402300799999999))).cast("string")).first()[0]
     assert last == "9999-12-31"
