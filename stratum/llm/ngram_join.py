@@ -234,18 +234,22 @@ def similar_groups(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
              .select("set_id", "size", "shared", "prefix", "parity",
                      F.coalesce("component", "set_id").alias("component")))
     entries = label.withColumn("item", F.explode("prefix")).drop("prefix")
-    open_items = (entries.groupBy("item").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                  .where("low != high").select("item"))
-    entries = entries.join(open_items, "item")
+    # Of two sets in different components one at least lies outside the largest component that
+    # holds their shingle, so a common passage isn't compared with itself.
+    largest = (entries.groupBy("item", "component").count()
+               .groupBy("item").agg(F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("n"))
+               .where("n > 1").select("item", F.col("top.component").alias("largest")))
+    entries = entries.join(largest, "item")
     side = lambda end, name: entries.select(
-        "item", F.col("set_id").alias(end), *(F.col(c).alias(f"{name}_{c}") for c in ("size", "shared", "parity", "component")))
+        "item", F.col("set_id").alias(end), (F.col("component") == F.col("largest")).alias(f"{name}_largest"),
+        *(F.col(c).alias(f"{name}_{c}") for c in ("size", "shared", "parity", "component")))
     apart = sum((F.bit_count(F.col("x_parity")[i].bitwiseXOR(F.col("y_parity")[i])) for i in range(BITS // 64)), F.lit(0))
     # Shingles outside the shared ones lie in one of the two sets only.
     apart = apart + F.col("x_size") - F.col("x_shared") + F.col("y_size") - F.col("y_shared")
-    rest = (side("a", "x").join(side("b", "y"), "item")
-            .where((F.col("a") < F.col("b")) & (F.col("x_component") != F.col("y_component")) & _possible(threshold)
+    rest = (side("a", "x").where("NOT x_largest").join(side("b", "y"), "item")
+            .where((F.col("y_largest") | (F.col("a") < F.col("b"))) & (F.col("x_component") != F.col("y_component")) & _possible(threshold)
                    & ((100 + threshold) * apart <= (100 - threshold) * (F.col("x_size") + F.col("y_size"))))
-            .select("a", "b").distinct())
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     more = stored(_linked(rest, sets, threshold), "more-links")
     if not more.isEmpty():
         met = components(met.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
