@@ -33,8 +33,8 @@ _CODES = _codes()
 
 
 def text_features(column: pa.Array) -> np.ndarray:
-    """A row for each text: root shares of its hashed runs of three character kinds, and the
-    share of words that repeat the word before."""
+    """A row for each text: root shares of its hashed words and runs of three character kinds,
+    which share the features, and the share of words that repeat the word before."""
     data, at = utf8(column)
     n, size = len(at) - 1, np.diff(at)
     kinds = _CODES[data]
@@ -44,8 +44,11 @@ def text_features(column: pa.Array) -> np.ndarray:
     row = np.repeat(np.arange(n), size)
     feature = (mix(runs) % np.uint64(DIMENSION)).astype(np.int64)
     x = np.bincount(row * (DIMENSION + 1) + feature, minlength=n * (DIMENSION + 1)).reshape(n, -1)
-    x = np.sqrt(x / np.maximum(size, 1)[:, None])
     words, first = word_hashes(column)
+    row = np.repeat(np.arange(n), np.diff(first))
+    feature = (words % np.uint64(DIMENSION)).astype(np.int64)
+    y = np.bincount(row * (DIMENSION + 1) + feature, minlength=n * (DIMENSION + 1)).reshape(n, -1)
+    x = np.sqrt(x / np.maximum(size, 1)[:, None] + y / np.maximum(np.diff(first), 1)[:, None])
     again = np.r_[False, words[1:] == words[:-1]]
     again[first[:-1][np.diff(first) > 0]] = False
     total = np.r_[0, np.cumsum(again)]

@@ -184,6 +184,17 @@ def test_thresholds_order_more_than_two_grades():
     assert np.mean(np.abs(1 + chance.sum(1) - y[700:])) < 0.4
 
 
+def test_grades_can_follow_the_wording_alone():
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    plain, poor = [word() for _ in range(30)], [word() for _ in range(30)]
+    grade = [rng.randrange(3) for _ in range(900)]
+    texts = [" ".join(rng.choice(poor if rng.random() > g / 2 else plain) for _ in range(60)) for g in grade]
+    x = quality.text_features(pa.array(texts))
+    model = quality.fit_grades(x[:700], np.array(grade[:700]))
+    assert np.mean(np.round(model.at_least(x[700:]).sum(1)) == grade[700:]) > 0.95
+
+
 def test_quality_without_ratings_keeps_everything(spark, odd):
     model = quality.fit_quality(odd, spark.createDataFrame([], "doc_id long, quality int"))
     assert quality.keep_good(odd, model, wanted=0).count() == len(ODD)
