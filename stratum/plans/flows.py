@@ -376,23 +376,32 @@ ROWS_PER_FILE = 1_000_000
 
 
 def compact(wh: Warehouse, table: str, partition_col: str, key: str,
-            rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Rewrite a partitioned table into at most one file per started ``rows_per_file``
-    rows in each partition, without changing its rows.
+            rows_per_file: int = ROWS_PER_FILE) -> list[object]:
+    """Rewrite the partitions of a table that lie in more files than one for each started
+    ``rows_per_file`` rows, without changing their rows; returns these partitions. The others
+    stay as they are, so a second run writes nothing.
 
     Each partition's rows are spread over ceil(rows / rows_per_file) hash slots of its
     key, and the rewrite shuffles on (partition, slot), so a very large partition is
     written by several tasks while a small one becomes a single file.
     """
+    # Counts rows by partition and file: no other column is read.
+    sizes = (wh.spark.read.schema(LAYER_TABLES[table][0]).parquet(wh.path(table))
+             .groupBy(partition_col).agg(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).alias("_files"),
+                                         F.count_distinct("_metadata.file_path").alias("_found"))
+             .where("_found > _files").drop("_found").checkpoint())
+    crowded = [r[0] for r in sizes.select(partition_col).collect()]
+
     def layout(current: DataFrame) -> DataFrame:
-        sizes = current.groupBy(partition_col).agg(
-            F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).alias("_files"))
+        # One row for each partition.
         slotted = (current.join(F.broadcast(sizes),
                                 current[partition_col].eqNullSafe(sizes[partition_col]))
                    .drop(sizes[partition_col])
                    .withColumn("_slot", F.pmod(F.xxhash64(F.col(key)), F.col("_files"))))
         return slotted.repartition(partition_col, "_slot").drop("_files", "_slot")
-    wh.rewrite(table, layout, [partition_col])
+    if crowded:
+        wh.rewrite(table, layout, [partition_col], crowded)
+    return crowded
 
 
 def cluster(wh: Warehouse, table: str, partition_col: str, by: str, tie: str,

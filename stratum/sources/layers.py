@@ -212,10 +212,7 @@ class Warehouse:
         if touched:
             if before_write is not None:
                 before_write(touched)
-            in_touched = F.col(partition_col).isin([v for v in touched if v is not None])
-            if None in touched:
-                in_touched = in_touched | F.col(partition_col).isNull()
-            kept = current.where(in_touched).join(key_rows, list(keys), "left_anti")
+            kept = current.where(_is_in(partition_col, touched)).join(key_rows, list(keys), "left_anti")
             self.replace_partitions(table, kept.unionByName(rows), partition_col, touched, schema)
         rows.unpersist()
         return touched
@@ -278,16 +275,28 @@ class Warehouse:
                                f"SELECT {', '.join(f'`{c}`' for c in cols)} FROM {empty_view}")
             self.spark.catalog.dropTempView(empty_view)
 
-    def rewrite(self, table: str, layout, partition_by: Sequence[str] = ()) -> None:
-        """Rewrite a whole table through ``layout`` (a function of its rows), e.g. to
-        change its file layout; the rows pass through a reliable checkpoint first."""
-        current = self.read(table).checkpoint()
-        writer = layout(current).write.mode("overwrite")
+    def rewrite(self, table: str, layout, partition_by: Sequence[str] = (),
+                only: Sequence[object] | None = None) -> None:
+        """Rewrite a table, or ``only`` these values of its partition column, through ``layout``
+        (a function of the rows), e.g. to change the file layout; the rows pass through a
+        reliable checkpoint first."""
+        current = self.read(table)
+        if only is not None:
+            current = current.where(_is_in(partition_by[0], only))
+        writer = layout(current.checkpoint()).write.mode("overwrite")
+        if only is not None:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(table))
 
 
+def _is_in(column: str, values: Sequence[object]) -> Column:
+    """Whether a column has one of ``values``, which may include None."""
+    found = F.col(column).isin([v for v in values if v is not None])
+    return found | F.col(column).isNull() if None in values else found
+
+
 def _grouped(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Rows of a partition brought together, so that a write leaves few files in each; adaptive
     execution splits a very large partition over several tasks."""

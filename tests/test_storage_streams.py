@@ -72,7 +72,8 @@ def test_compact_and_cluster_keep_rows_and_layout(spark):
                                      "amount double, order_status string, region string, order_month date")
     df.repartition(6).write.partitionBy("order_month").parquet(wh.path("gold_fact_orders"))
     before = sorted(tuple(r) for r in flows.order_fact_table(wh).collect())
-    flows.compact(wh, "gold_fact_orders", "order_month", "order_id", rows_per_file=20)
+    assert len(flows.compact(wh, "gold_fact_orders", "order_month", "order_id", rows_per_file=20)) == 2
+    assert flows.compact(wh, "gold_fact_orders", "order_month", "order_id", rows_per_file=20) == []
     assert sorted(tuple(r) for r in flows.order_fact_table(wh).collect()) == before
     for part in os.listdir(wh.path("gold_fact_orders")):
         if part.startswith("order_month="):
