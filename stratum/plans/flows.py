@@ -64,8 +64,7 @@ def merge_order_batch(wh: Warehouse, batch: DataFrame, run_time: Column,
     rules they break.
     """
     newest = orders.newest_versions(batch).persist()
-    # Read once: gives the stored versions and the months to rewrite.
-    stored = _order_state(wh).join(newest.select("order_id"), "order_id", "left_semi").persist()
+    stored = _order_state(wh).join(newest.select("order_id"), "order_id", "left_semi")
     merged = latest(stored.drop("order_month").unionByName(newest), orders.ORDER_KEY, orders.RECENCY)
     classified = orders.classify(merged).persist()
     # Counting the rules materializes the classified rows once for both writes below.
@@ -82,15 +81,14 @@ def merge_order_batch(wh: Warehouse, batch: DataFrame, run_time: Column,
     # Each order lives in exactly one of the two tables: its key is cleared from both
     # and its row written to the one it now belongs in.
     wh.upsert_partitions("silver_orders", conform(silver_rows, "silver_orders"), ["order_id"],
-                         "order_month", delete_keys=keys,
-                         old_partitions=stored.where("order_month IS NOT NULL").select("order_month"))
+                         "order_month", delete_keys=keys)
     wh.upsert_partitions(QUARANTINE, rejects, ["order_id"], "order_bucket", QUARANTINE_SCHEMA,
                          delete_keys=keys, partition_of_key=_bucket("order_id", ORDER_BUCKETS))
     if batch_id is not None:
         log = wh.spark.createDataFrame([(batch_id, k, int(v)) for k, v in report.items()],
                                        "batch_id long, rule string, violations long")
         wh.replace_partitions(QUALITY_LOG, log, "batch_id", [batch_id], log.schema, reads_target=False)
-    for held in (newest, stored, classified):
+    for held in (newest, classified):
         held.unpersist()
     return report
 
