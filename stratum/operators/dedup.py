@@ -39,14 +39,13 @@ def _ranked_struct(df: DataFrame, keys: Sequence[str], ranking: Sequence[Column
 
 
 def latest(df: DataFrame, keys: Sequence[str], ranking: Sequence[Column | str],
-           count: str | None = None) -> DataFrame:
+           **further: Column) -> DataFrame:
     """One row per key: the greatest by ``ranking`` (NULL lowest), remaining columns breaking ties.
-    ``count`` names a further column for the number of the key's rows."""
+    ``further`` are aggregates over all of the key's rows, added under their names."""
     keys = list(keys)
     packed = _ranked_struct(df, keys, ranking)
-    counted = {count: F.count(F.lit(1)).alias(count)} if count else {}
-    winners = df.groupBy(*keys).agg(F.max(packed).alias(_WINNER), *counted.values())
-    return winners.select(*[F.col(c) if c in keys else F.col(f"{_WINNER}.{c}").alias(c) for c in df.columns], *counted)
+    winners = df.groupBy(*keys).agg(F.max(packed).alias(_WINNER), *[c.alias(name) for name, c in further.items()])
+    return winners.select(*[F.col(c) if c in keys else F.col(f"{_WINNER}.{c}").alias(c) for c in df.columns], *further)
 
 
 def latest_at(df: DataFrame, keys: Sequence[str], ranking: Sequence[Column | str],

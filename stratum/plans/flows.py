@@ -65,9 +65,11 @@ def merge_order_batch(wh: Warehouse, batch: DataFrame, run_time: Column,
     """
     newest = orders.newest_versions(batch).persist()
     stored = _order_state(wh).join(newest.select("order_id"), "order_id", "left_semi")
-    merged = latest(stored.drop("order_month").unionByName(newest), orders.ORDER_KEY, orders.RECENCY)
-    classified = orders.classify(merged).persist()
-    # Counting the rules materializes the classified rows once for both writes below.
+    # The one search of silver: it gives the stored versions and the months that hold them.
+    merged = latest(stored.unionByName(newest, allowMissingColumns=True), orders.ORDER_KEY, orders.RECENCY,
+                    old_months=F.collect_set("order_month")).drop("order_month")
+    # A checkpoint, because Spark drops cached rows once a table that they come from is written.
+    classified = orders.classify(merged).checkpoint()
     report = {r["rule"]: r["violations"] for r in violations(
         orders.standardize_buyer_column(batch), [orders.row_rule()]).union(
         violations(classified, orders.gated_rules())).collect()}
@@ -81,15 +83,15 @@ def merge_order_batch(wh: Warehouse, batch: DataFrame, run_time: Column,
     # Each order lives in exactly one of the two tables: its key is cleared from both
     # and its row written to the one it now belongs in.
     wh.upsert_partitions("silver_orders", conform(silver_rows, "silver_orders"), ["order_id"],
-                         "order_month", delete_keys=keys)
+                         "order_month", delete_keys=keys,
+                         old_partitions=classified.select(F.explode("old_months").alias("order_month")))
     wh.upsert_partitions(QUARANTINE, rejects, ["order_id"], "order_bucket", QUARANTINE_SCHEMA,
                          delete_keys=keys, partition_of_key=_bucket("order_id", ORDER_BUCKETS))
     if batch_id is not None:
         log = wh.spark.createDataFrame([(batch_id, k, int(v)) for k, v in report.items()],
                                        "batch_id long, rule string, violations long")
         wh.replace_partitions(QUALITY_LOG, log, "batch_id", [batch_id], log.schema, reads_target=False)
-    for held in (newest, classified):
-        held.unpersist()
+    newest.unpersist()
     return report
 
 
@@ -161,6 +163,17 @@ def refresh_order_fact(wh: Warehouse, order_ids: DataFrame | None = None) -> lis
     return list(dict.fromkeys(touched))
 
 
+def orders_merged_since(wh: Warehouse, since: Column) -> DataFrame:
+    """Ids of the orders whose row in the fact can have changed through merges that ran at
+    ``since`` or later: orders loaded or set aside, and all orders of customers loaded."""
+    recent = F.col("processed_timestamp") >= since
+    silver = wh.read("silver_orders")
+    buyers = wh.read("silver_customers").where(recent).select("customer_id")
+    return (silver.where(recent).select("order_id")
+            .union(wh.read(QUARANTINE, QUARANTINE_SCHEMA).where(recent).select("order_id"))
+            .union(silver.join(buyers, "customer_id", "left_semi").select("order_id")).distinct())
+
+
 def order_fact_table(wh: Warehouse) -> DataFrame:
     return wh.read("gold_fact_orders").drop("order_month")
 
@@ -402,10 +415,20 @@ def compact(wh: Warehouse, table: str, partition_col: str, key: str,
     return crowded
 
 
+def _files_of_partitions(wh: Warehouse, table: str, partition_col: str) -> DataFrame:
+    """For each partition of a table, a mark that changes with the set of its files."""
+    files = (wh.spark.read.schema(LAYER_TABLES[table][0]).parquet(wh.path(table))
+             .select(partition_col, "_metadata.file_path").distinct())
+    return files.groupBy(partition_col).agg(F.count(F.lit(1)).alias("files"),
+                                            F.bit_xor(F.xxhash64("file_path")).alias("mark"))
+
+
 def cluster(wh: Warehouse, table: str, partition_col: str, by: str, tie: str,
-            rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Rewrite a partitioned table with each partition's files in ascending ``by`` order
-    (NULL first) and non-overlapping ``by`` ranges, so scans for some values skip files.
+            rows_per_file: int = ROWS_PER_FILE) -> list[object]:
+    """Rewrite a table's partitions with their files in ascending ``by`` order (NULL first)
+    and non-overlapping ``by`` ranges, so scans for some values skip files; returns these
+    partitions. Those that still lie in the files of an earlier run stay as they are: every
+    merge writes new files, so only what was merged since is put in order again.
 
     Range partitioning on (partition, by, tie) gives every task a contiguous slice; the
     tie column lets one very frequent value span several files, which then share only
@@ -418,4 +441,14 @@ def cluster(wh: Warehouse, table: str, partition_col: str, by: str, tie: str,
         n = max(1, -(-current.count() // rows_per_file),
                 int(wh.spark.conf.get("spark.sql.shuffle.partitions")))
         return current.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    wh.rewrite(table, layout, [partition_col])
+    record = f"control_clustered_{table}"
+    found = _files_of_partitions(wh, table, partition_col).withColumn("clustered_by", F.lit(by))
+    stale = found
+    if wh.is_complete(record):
+        same = [found[c].eqNullSafe(F.col(f"known.{c}")) for c in found.columns]
+        stale = found.join(wh.read(record, found.schema).alias("known"), same, "left_anti")
+    moved = [r[0] for r in stale.select(partition_col).collect()]
+    if moved:
+        wh.rewrite(table, layout, [partition_col], moved)
+        wh.overwrite(record, _files_of_partitions(wh, table, partition_col).withColumn("clustered_by", F.lit(by)))
+    return moved

@@ -171,6 +171,16 @@ def customers_silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- gold --------------------------------------------------------------------------
 
+def follow_silver(wh: Warehouse, run_time_: dt.datetime) -> None:
+    """Bring the order fact up to date with what was merged into silver since the last run that
+    got this far, by the watermark 'order_fact'. Run times must not go back."""
+    marks, stamp = wh.read(WATERMARKS), utc_instant(run_time_)
+    known = not marks.where(F.col("source_name") == "order_fact").isEmpty()
+    merged = flows.orders_merged_since(wh, extract.mark_of(marks, "order_fact")).checkpoint() if known else None
+    flows.refresh_order_fact(wh, merged)
+    wh.switch(WATERMARKS, extract.advance(marks, "order_fact", stamp, stamp))
+
+
 def build_order_fact(wh: Warehouse, versions: DataFrame, customer_versions: DataFrame) -> None:
     """Silver customers and orders loaded, then the order fact upserted from silver."""
     stamp = run_time()
@@ -289,7 +299,7 @@ def run_order_flow(wh: Warehouse, source_orders: DataFrame, snapshots: DataFrame
                                  stamp, max_files_per_batch=None)
     flows.fold_product_extracts(wh, snapshots)
     load_customers(wh, customer_versions, wh.read(WATERMARKS), run_time_)
-    flows.refresh_order_fact(wh)
+    follow_silver(wh, run_time_)
     flows.bring_reports_up_to_date(wh)
 
 
@@ -368,7 +378,7 @@ def nightly_run(wh: Warehouse, bronze_history: DataFrame, source_orders: DataFra
     # windowed pass per customer over its versions.
     wh.overwrite("gold_dim_customer",
                  conform(customers.customer_dimension(wh.read("bronze_customers")), "gold_dim_customer"))
-    flows.refresh_order_fact(wh)
+    follow_silver(wh, run_time_)
     batches.click_fact_stream(wh, wh.path("bronze_clickstream_events"), f"{wh.root}/_checkpoints/click_fact",
                               max_files_per_batch=None)
     flows.bring_reports_up_to_date(wh)

@@ -119,7 +119,7 @@ def quality_report(versions: DataFrame) -> DataFrame:
     """
     # Rows without a key are one more group here, counted in the same aggregation.
     rows = standardize_buyer_column(versions).select(*SOURCE_COLUMNS)
-    newest = latest(rows, ORDER_KEY, RECENCY, count="_rows")
+    newest = latest(rows, ORDER_KEY, RECENCY, _rows=F.count(F.lit(1)))
     missing = row_rule()
     return violations(newest, [Rule(missing.name, missing.action, missing.broken, F.col("_rows")),
                                *(Rule(r.name, r.action, ~missing.broken & r.broken) for r in gated_rules())])

@@ -67,6 +67,27 @@ def test_a_stopped_order_flow_is_made_good(flow, monkeypatch, where, name):
     assert wh.read("bronze_orders").count() == 2
 
 
+def test_the_fact_follows_only_what_was_merged_since(flow, spark, monkeypatch):
+    wh, run = flow
+    first = order("a", "2026-01-05")
+    run(first)
+    compared, refresh = [], flows.refresh_order_fact
+    monkeypatch.setattr(flows, "refresh_order_fact", lambda wh, ids=None: compared.append(
+        sorted(r["order_id"] for r in ids.collect())) or refresh(wh, ids))
+    # The order of the last run is compared once more, as that run may share this one's time.
+    run(first, order("b", "2026-02-05", 1))
+    run(first, order("b", "2026-02-05", 1), order("c", "2026-02-06", 2))
+    assert compared == [["a", "b"], ["b", "c"]]
+    # A buyer who moves takes all orders along; an order set aside leaves the fact.
+    moved = spark.createDataFrame([("c1", "n", None, None, "EMEA", "vip", NOON + dt.timedelta(hours=1), NOON)], CUSTOMER)
+    jobs.load_customers(wh, moved, wh.read(jobs.WATERMARKS), NOON + dt.timedelta(days=9))
+    flows.merge_order_batch(wh, spark.createDataFrame([("a", None, *order("a", "2026-01-05", 3)[2:])], ORDER),
+                            utc_instant(NOON + dt.timedelta(days=9)))
+    jobs.follow_silver(wh, NOON + dt.timedelta(days=9))
+    assert compared[-1] == ["a", "b", "c"]
+    assert {(r["order_id"], r["region"]) for r in flows.order_fact_table(wh).collect()} == {("b", "EMEA"), ("c", "EMEA")}
+
+
 def test_a_watermark_lost_after_landing_lands_nothing_twice(flow, monkeypatch):
     wh, run = flow
     with monkeypatch.context() as m:

@@ -90,6 +90,28 @@ def test_compact_and_cluster_keep_rows_and_layout(spark):
     for ranges in by_month.values():
         ranges.sort()
         assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+    again = lambda by="customer_id": flows.cluster(wh, "gold_fact_orders", "order_month", by, "order_id", rows_per_file=10)
+    assert again() == []
+    changed = wh.read("gold_fact_orders").where("order_id = 'O1'").withColumn("amount", F.lit(99.0))
+    wh.upsert_partitions("gold_fact_orders", changed, ["order_id"], "order_month")
+    assert again() == [dt.date(2024, 2, 1)]
+    assert again() == [] and len(again("product_id")) == 2
+
+
+def test_a_merge_searches_silver_once_and_clears_every_month_that_held_the_order(spark, monkeypatch):
+    wh = warehouse(spark)
+    run = utc_instant(T0)
+    row = lambda date, hour: ("O1", "C1", "P1", date, 1.0, "paid", T0 + dt.timedelta(hours=hour), "f", T0)
+    flows.merge_order_batch(wh, _bronze(spark, [row("2025-01-01", 0)]), run)
+    # Made-up leftover of a write that stopped between two months.
+    (wh.read("silver_orders").withColumn("order_month", F.lit(dt.date(2025, 2, 1)))
+     .write.mode("append").partitionBy("order_month").parquet(wh.path("silver_orders")))
+    reads, read = [], Warehouse.read
+    monkeypatch.setattr(Warehouse, "read", lambda self, table, *a: reads.append(table) or read(self, table, *a))
+    flows.merge_order_batch(wh, _bronze(spark, [row("2025-03-01", 1)]), run)
+    # Once to find the order, once for the other rows of the months to rewrite.
+    assert reads.count("silver_orders") == 2
+    assert [r["order_month"] for r in read(wh, "silver_orders").collect()] == [dt.date(2025, 3, 1)]
 
 
 def test_landing_lines_are_numbered_across_splits_and_quarantined(spark):
