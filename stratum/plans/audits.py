@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratum.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, month_start, utc_date
+from stratum.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, month_start, strict_iso_date, utc_date
+from stratum.functions.money import exact_sum
 from stratum.functions.text import folded
-from stratum.operators.dedup import latest
+from stratum.operators.dedup import drop_null_keys, latest, latest_at
 from stratum.plans import orders
 
 LATE_AFTER_MICROS = MICROS_PER_DAY
@@ -250,3 +251,30 @@ def load_reconciliation(bronze_orders: DataFrame) -> DataFrame:
     return (days.withColumn("repeated", repeated)
             .withColumn("superseded", F.col("bronze_rows") - F.col("missing_key") - F.col("_equal"))
             .select("load_date", "bronze_rows", *OUTCOMES))
+
+
+def month_revisions(bronze_orders: DataFrame) -> DataFrame:
+    """Each month's revenue when its books closed and now, with the orders added, removed and
+    changed since.
+
+    A month closes as its last day's load has run: at 00:00 UTC on the second day of the next
+    month. An order is looked at only for months that one of its versions names.
+    """
+    rows = drop_null_keys(bronze_orders.select(*orders.SOURCE_COLUMNS, "ingestion_timestamp"), orders.ORDER_KEY)
+    months = (rows.select("order_id", month_start(strict_iso_date(F.col("order_date"))).alias("month"))
+              .where("month IS NOT NULL").distinct())
+    closing_day = F.date_add(F.add_months("month", 1), 1)
+    closes = F.timestamp_micros(F.unix_date(closing_day).cast("long") * F.lit(MICROS_PER_DAY))
+    states = latest_at(rows.join(months, "order_id"), ["order_id", "month"], orders.RECENCY,
+                       [F.col("ingestion_timestamp") < closes, F.lit(True)])
+    inside = orders.classify(states).where(
+        (F.col("status") == orders.LOADED) & (month_start(strict_iso_date(F.col("order_date"))) == F.col("month")))
+    at = lambda state: F.max(F.when(F.col("state") == state, F.struct("amount")))
+    both = inside.groupBy("order_id", "month").agg(at(0).alias("closed"), at(1).alias("now"))
+    revenue = lambda state: F.coalesce(exact_sum(F.col(f"{state}.amount")), F.lit(0.0))
+    changed = ~F.col("closed.amount").eqNullSafe(F.col("now.amount"))
+    return both.groupBy("month").agg(
+        revenue("closed").alias("closed_revenue"), revenue("now").alias("current_revenue"),
+        F.count_if(F.col("closed").isNull()).alias("orders_added"),
+        F.count_if(F.col("now").isNull()).alias("orders_removed"),
+        F.count_if(F.col("closed").isNotNull() & F.col("now").isNotNull() & changed).alias("orders_changed"))

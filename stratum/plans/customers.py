@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions.dates import utc_date
 from stratum.operators.dedup import drop_null_keys, latest, latest_at
+from stratum.operators.groups import connected
 from stratum.operators.history import history_from_changes
 
 CUSTOMER_KEY = ["customer_id"]
@@ -54,3 +55,19 @@ def customer_dimension(versions: DataFrame) -> DataFrame:
     return history_from_changes(rows, CUSTOMER_KEY, TRACKED,
                                 ["name", "region", "customer_segment"], order,
                                 utc_date(F.col("updated_at")))
+
+
+def duplicate_accounts(silver: DataFrame) -> DataFrame:
+    """Accounts connected by equal e-mail addresses or phone numbers, with their group's
+    smallest id and size.
+
+    E-mails are compared trimmed and in lower case, if they hold an '@'; phone numbers by
+    their last ten digits, if they have as many.
+    """
+    digits = F.regexp_replace("phone", "[^0-9]", "")
+    contacts = F.array(
+        F.when(F.col("email").contains("@"), F.concat(F.lit("mail "), F.lower(F.trim("email")))),
+        F.when(F.length(digits) >= 10, F.concat(F.lit("phone "), F.right(digits, F.lit(10)))))
+    groups = connected(silver.select("customer_id", F.explode(contacts).alias("contact")), "customer_id", "contact")
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("accounts"))
+    return groups.join(sizes, "group_id").select("customer_id", "group_id", "accounts")

@@ -77,7 +77,7 @@ def repeat_purchase_scores(fact: DataFrame, customers: DataFrame, cutoff: dt.dat
     buyers whose id does not end in ``holdout_suffix``, leaving those to evaluate it."""
     rows = _with_logs(buyer_features(fact, customers, cutoff))
     labelled = (rows.join(repeat_labels(fact, cutoff, horizon_end), "customer_id", "left")
-                .fillna(0.0, ["label"]))
+                .fillna(0.0, ["label"]).checkpoint())  # read by each stage of the fit
     train = labelled.where(~F.col("customer_id").endswith(holdout_suffix))
     fitted = propensity_pipeline().fit(train)
     # Score from the fitted coefficients: the logistic of the linear predictor, written

@@ -444,3 +444,14 @@ def revenue_restatement_by_month(spark: SparkSession, folder: str) -> DataFrame:
                        (F.coalesce("current_category_revenue", F.lit(0.0)).cast("decimal(18,2)")
                         - F.coalesce("point_in_time_revenue", F.lit(0.0)).cast("decimal(18,2)"))
                        .cast("double").alias("restatement"))
+
+
+def duplicate_customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer accounts that share an e-mail address or phone number, directly or through
+    other accounts, for merging them."""
+    return customers.duplicate_accounts(silver_customers_of(_inputs(spark, folder)))
+
+
+def closed_month_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How each month's revenue has changed since its books were closed."""
+    return audits.month_revisions(_inputs(spark, folder).order_versions)
