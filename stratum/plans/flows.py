@@ -63,7 +63,7 @@ def merge_order_batch(wh: Warehouse, batch: DataFrame, run_time: Column,
     go to silver (partitioned by order month), the rest to the quarantine table with the
     rules they break.
     """
-    newest = orders.newest_versions(batch).persist()
+    newest = _without_deleted(wh, orders.newest_versions(batch)).persist()
     stored = _order_state(wh).join(newest.select("order_id"), "order_id", "left_semi")
     # The one search of silver: it gives the stored versions and the months that hold them.
     merged = latest(stored.unionByName(newest, allowMissingColumns=True), orders.ORDER_KEY, orders.RECENCY,
@@ -107,7 +107,7 @@ def quarantine_table(wh: Warehouse) -> DataFrame:
 def replay_silver_orders(wh: Warehouse, bronze: DataFrame, run_time: Column) -> DataFrame:
     """Rebuild silver orders and the quarantine from a complete bronze history, replacing
     whatever they held; returns silver read back."""
-    classified = orders.classify(orders.newest_versions(bronze))
+    classified = orders.classify(_without_deleted(wh, orders.newest_versions(bronze)))
     silver_rows = orders.to_silver(classified, run_time).withColumn(
         "order_month", month_start(F.col("order_date")))
     rejects = (classified.where(F.col("status") != orders.LOADED)
@@ -119,6 +119,39 @@ def replay_silver_orders(wh: Warehouse, bronze: DataFrame, run_time: Column) ->
     return silver_orders_table(wh)
 
 
+# Orders deleted at the source: bronze keeps their history, silver never takes them up again.
+DELETED = "control_deleted_orders"
+DELETED_SCHEMA = StructType([StructField("order_id", StringType())])
+
+
+def _without_deleted(wh: Warehouse, versions: DataFrame) -> DataFrame:
+    if not wh.has_data(DELETED):
+        return versions
+    return versions.join(wh.read(DELETED, DELETED_SCHEMA), "order_id", "left_anti")
+
+
+def remove_deleted_orders(wh: Warehouse, present: DataFrame) -> None:
+    """Remove the orders that ``present``, the complete list of order ids in the source, lacks
+    from silver, the quarantine, the order fact and the reports.
+
+    Take the list after the last extract, or orders placed since would count as deleted. The
+    ids are recorded first and everything else follows from the record, so a stopped run is
+    made good by the next one.
+    """
+    held = _order_state(wh).select("order_id").distinct()
+    missing = held.join(present.select("order_id"), "order_id", "left_anti")
+    wh.append(DELETED, _without_deleted(wh, missing).checkpoint())
+    deleted = wh.read(DELETED, DELETED_SCHEMA)
+    silver, rejected = wh.read("silver_orders"), wh.read(QUARANTINE, QUARANTINE_SCHEMA)
+    for table, rows, partition in (("silver_orders", silver, "order_month"), (QUARANTINE, rejected, "order_bucket")):
+        gone = rows.join(deleted, "order_id", "left_semi").select("order_id", partition).checkpoint()
+        if not gone.isEmpty():
+            wh.upsert_partitions(table, wh.spark.createDataFrame([], rows.schema), ["order_id"], partition, rows.schema,
+                                 delete_keys=gone, old_partitions=gone)
+    refresh_order_fact(wh, deleted)
+    bring_reports_up_to_date(wh)
+
+
 # --- silver customers --------------------------------------------------------------
 
 def merge_customer_batch(wh: Warehouse, batch: DataFrame, run_time: Column) -> None:

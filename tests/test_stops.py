@@ -125,6 +125,26 @@ def test_a_stopped_customer_load_is_repeated_once(spark, monkeypatch, where, nam
     assert wh.read("bronze_customers").count() == flows.silver_customers_table(wh).count() == 2
 
 
+def test_orders_deleted_at_the_source_stay_away(flow, spark, monkeypatch):
+    wh, run = flow
+    rows = [order("a", "2026-01-05"), order("b", "2026-02-05"), ("held", None, *order("held", "2026-02-05")[2:])]
+    run(*rows)
+    present = spark.createDataFrame([("a",), (None,), ("elsewhere",)], "order_id string")
+    with monkeypatch.context() as m:
+        m.setattr(flows, "refresh_order_fact", stop)
+        with pytest.raises(Stop):
+            flows.remove_deleted_orders(wh, present)
+    for _ in range(2):
+        flows.remove_deleted_orders(wh, present)
+        assert region_report(wh) == {1: 1}
+    assert wh.read(flows.DELETED).count() == 2 and flows.quarantine_table(wh).isEmpty()
+    # Neither a late version nor a rebuild from bronze brings one back.
+    flows.merge_order_batch(wh, spark.createDataFrame([order("b", "2026-02-05", 5)], ORDER), utc_instant(NOON))
+    assert [r["order_id"] for r in flows.silver_orders_table(wh).collect()] == ["a"]
+    rebuilt = flows.replay_silver_orders(wh, wh.read("bronze_orders"), utc_instant(NOON))
+    assert [r["order_id"] for r in rebuilt.collect()] == ["a"]
+
+
 def test_a_failed_write_leaves_the_old_dimension(spark):
     wh = jobs.warehouse(spark, "failed-write")
     day = dt.date(2026, 1, 1)
