@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions.dates import utc_date
+from stratum.functions.money import exact_sum
 from stratum.operators.dedup import drop_null_keys, latest, latest_at
 from stratum.operators.groups import connected
 from stratum.operators.history import history_from_changes
@@ -71,3 +72,29 @@ def duplicate_accounts(silver: DataFrame) -> DataFrame:
     groups = connected(silver.select("customer_id", F.explode(contacts).alias("contact")), "customer_id", "contact")
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("accounts"))
     return groups.join(sizes, "group_id").select("customer_id", "group_id", "accounts")
+
+
+def customer_mart(silver: DataFrame, order_mart: DataFrame, sessions: DataFrame, open_carts: DataFrame) -> DataFrame:
+    """One row per silver customer with their purchases and site visits, without name or contact
+    data. Customers without any have counts of 0 and NULL elsewhere.
+
+    Everything is combined per customer before it is joined, so a buyer or visitor with a large
+    share of all rows stays one row in the joins."""
+    bought = order_mart.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), exact_sum(F.col("amount")).alias("total_amount"),
+        F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"))
+    # Most orders first, then the smaller name.
+    top = (order_mart.where(F.col("category").isNotNull()).groupBy("customer_id", "category")
+           .agg((-F.count(F.lit(1))).alias("n")).groupBy("customer_id")
+           .agg(F.min(F.struct("n", "category"))["category"].alias("top_category")))
+    visited = sessions.groupBy("customer_id").agg(F.count(F.lit(1)).alias("visits"),
+                                                  F.max("session_end").alias("last_visit"))
+    carts = open_carts.groupBy("customer_id").agg(F.count(F.lit(1)).alias("open_carts"))
+    joined = silver.select("customer_id", "region", "customer_segment")
+    for part in (bought, top, visited, carts):
+        joined = joined.join(part, "customer_id", "left")
+    none = F.lit(0).cast("long")
+    return joined.select(
+        "customer_id", "region", "customer_segment", F.coalesce("orders", none).alias("orders"), "total_amount",
+        "first_order_date", "last_order_date", "top_category", F.coalesce("visits", none).alias("visits"),
+        "last_visit", F.coalesce("open_carts", none).alias("open_carts"))

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions.dates import utc_instant
-from stratum.plans import clicks, customers, facts, flows, orders, reports
-from stratum.plans.shop import RUN_DATE, RUN_TIME, _inputs, order_mart, run_time
+from stratum.plans import clicks, customers, erasure, facts, flows, orders, reports
+from stratum.plans.shop import RUN_DATE, RUN_TIME, _inputs, customer_mart, order_mart, run_time
 from stratum.session import new_run_dir
 from stratum.sources import extract, landing
 from stratum.sources.layers import LAYER_TABLES, Warehouse, conform
@@ -146,6 +146,8 @@ def load_customers(wh: Warehouse, versions: DataFrame, watermarks: DataFrame,
 
     A stopped run can be repeated: the upsert then changes nothing, and rows that it had
     appended past the watermark are not appended again."""
+    erasure.finish_stopped_erasure(wh)
+    versions = erasure.without_erased_values(wh, versions)
     mark = extract.mark_of(watermarks, "customers")
     cols = ["customer_id", *customers.ATTRIBUTES, "updated_at", "ingestion_timestamp"]
     increment = extract.changed_since(versions, mark).select(*cols)
@@ -265,6 +267,31 @@ def order_mart_build(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("gold_order_mart", rows.schema).drop(facts.PARTITION)
 
 
+def customer_mart_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the wide customer table for analysts; returns it read back."""
+    wh = warehouse(spark, "customer-mart")
+    rows = customer_mart(spark, folder)
+    wh.overwrite("gold_customer_mart", rows)
+    return wh.read("gold_customer_mart", rows.schema)
+
+
+ERASE_BEFORE = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
+
+
+def inactive_customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver customers after name, e-mail and phone of those without contact since the cut-off
+    were erased from all layers."""
+    raw = _inputs(spark, folder)
+    wh = warehouse(spark, "erasure")
+    for table, rows in (("bronze_orders", raw.order_versions), ("bronze_customers", raw.customer_versions),
+                        ("bronze_clickstream_events", raw.click_events)):
+        wh.append(table, conform(rows, table))
+    flows.merge_customer_batch(wh, wh.read("bronze_customers"), run_time())
+    erasure.erase_inactive(wh, utc_instant(ERASE_BEFORE))
+    return erasure.with_erasure(wh, flows.silver_customers_table(wh)).select(
+        "customer_id", "name", "email", "phone", "region", "customer_segment", "erased")
+
+
 def fact_tables_compact(spark: SparkSession, folder: str) -> DataFrame:
     """Compact both facts; returns the order fact read back."""
     wh = stored_facts(spark, folder, "compact")
@@ -418,8 +445,9 @@ def take_deliveries(wh: Warehouse, raw, run_date: dt.date, until: dt.date | None
     arrived = F.col("ingestion_timestamp")
     new = (arrived >= since) & (arrived < utc_instant(dt.datetime.combine(until, dt.time(), dt.timezone.utc))) if until else (
         arrived.isNull() | (arrived >= since))
+    erasure.finish_stopped_erasure(wh)
     taken = {"bronze_orders": raw.order_versions.where(new), "bronze_clickstream_events": raw.click_events.where(new),
-             "bronze_customers": raw.customer_versions.where(new)}
+             "bronze_customers": erasure.without_erased_values(wh, raw.customer_versions.where(new))}
     snapshots = raw.product_snapshots if until is None else raw.product_snapshots.where(F.col("snapshot_date") < F.lit(until))
     for table, rows in taken.items():
         if wh.read(table).where(new).isEmpty():

@@ -18,7 +18,7 @@ from stratum.functions.money import exact_sum
 from stratum.operators import merge, policy
 from stratum.operators.history import INCLUSIVE, versions_as_of
 from stratum.plans import (audits, clicks, customers, facts, insights, models, orders, products,
-                           reports)
+                           recommendations, reports)
 from stratum.session import use_utc
 from stratum.sources import extract
 from stratum.sources.tables import RawInputs
@@ -405,6 +405,14 @@ def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return models.revenue_forecast(fact_of(_inputs(spark, folder)))
 
 
+RECOMMEND_FROM = dt.date(2026, 10, 1)
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to ten products for each buyer that they hadn't bought by the cut-off."""
+    return recommendations.recommend(fact_of(_inputs(spark, folder)), RECOMMEND_FROM)
+
+
 # --- data stewardship ------------------------------------------------------------
 
 def quarantined_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -455,3 +463,11 @@ def duplicate_customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
 def closed_month_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """How each month's revenue has changed since its books were closed."""
     return audits.month_revisions(_inputs(spark, folder).order_versions)
+
+
+def customer_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """One wide row per customer: attributes, purchases and site visits, no personal data."""
+    raw = _inputs(spark, folder)
+    visits = click_fact_of(raw)
+    return customers.customer_mart(silver_customers_of(raw), order_mart(spark, folder), clicks.sessions(visits),
+                                   clicks.abandoned_carts(visits))
