@@ -36,30 +36,40 @@ def filter_regions(facts: DataFrame, reader_region: str | None,
     return facts.where(F.col(column) == F.lit(reader_region))
 
 
-def mask_customers_for_readers(customers: DataFrame, readers: DataFrame) -> DataFrame:
-    """One row per (reader, customer) with each reader's masks applied.
+# A masked or filtered table meets its readers on very few values. Each row takes one of these
+# slots and each reader all of them, so the join spreads over as many tasks.
+SLOTS = 64
 
-    A customer has two forms, plain and masked; each reader is joined to the one due to them.
-    """
-    plain = F.explode(F.array(F.lit(True), F.lit(False)))
-    forms = customers.withColumn("_plain", plain)
-    forms = forms.withColumns({"email": mask_email(F.col("email"), F.col("_plain")),
-                               "phone": mask_phone(F.col("phone"), F.col("_plain"))})
+
+def _in_slot(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_slot", F.pmod(F.xxhash64(*rows.columns), F.lit(SLOTS)))
+
+
+def _in_all_slots(readers: DataFrame) -> DataFrame:
+    return readers.withColumn("_slot", F.explode(F.expr(f"sequence(0L, {SLOTS - 1}L)")))
+
+
+def mask_customers_for_readers(customers: DataFrame, readers: DataFrame) -> DataFrame:
+    """One row per (reader, customer) with each reader's masks applied."""
     may = readers.select("reader", F.coalesce(F.array_contains("groups", PII_GROUP), F.lit(False)).alias("_plain"))
-    return forms.join(may, "_plain").select("reader", *customers.columns)
+    seen = _in_slot(customers).join(_in_all_slots(may), "_slot")
+    return seen.withColumns({"email": mask_email(F.col("email"), F.col("_plain")),
+                             "phone": mask_phone(F.col("phone"), F.col("_plain"))}).select("reader", *customers.columns)
 
 
 def filter_regions_for_readers(facts: DataFrame, readers: DataFrame, column: str = "region") -> DataFrame:
     """One row per (reader, fact the reader may see).
 
     A fact is offered under its region and to the readers of all regions; each reader takes one.
+    The facts are thus computed once.
     """
     everything = F.coalesce(F.array_contains("groups", GLOBAL_GROUP), F.lit(False))
     scope = lambda all_, region: F.struct(all_.alias("all"), region.alias("region"))
     sees = readers.select("reader", F.when(everything, scope(F.lit(True), F.lit("")))
                           .when(F.col("region").isNotNull(), scope(F.lit(False), F.col("region"))).alias("_scope"))
     offers = F.explode(F.array(scope(F.lit(True), F.lit("")), scope(F.lit(False), F.col(column))))
-    return facts.withColumn("_scope", offers).join(sees, "_scope").select("reader", *facts.columns)
+    return (_in_slot(facts).withColumn("_scope", offers).join(_in_all_slots(sees), ["_scope", "_slot"])
+            .select("reader", *facts.columns))
 
 
 def register_sql_policies(spark, reader_region: str | None, reader_groups: Sequence[str] | None) -> None:

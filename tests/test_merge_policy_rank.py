@@ -84,3 +84,18 @@ def test_sql_policy_functions_match_column_forms(spark):
     via_cols = sorted(tuple(r) for r in policy.mask_customers(customers_df(spark), ["vendor-portal"]).collect())
     assert via_sql == via_cols
     assert spark.sql("SELECT region_filter('EMEA'), region_filter('emea'), region_filter(NULL)").first() == (True, False, False)
+
+
+def test_few_readers_do_not_meet_all_rows_in_one_task(spark):
+    facts = spark.range(20_000).select(F.col("id").cast("string").alias("order_id"), F.lit("EMEA").alias("region"))
+    readers = spark.createDataFrame([("r", "EMEA", []), ("g", None, ["global-access"])], "reader string, region string, groups array<string>")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        seen = policy.filter_regions_for_readers(facts, readers)
+        tasks = [r["count"] for r in seen.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.enabled", True)
+    assert sum(tasks) == 40_000 and len(tasks) == 4 and max(tasks) < 16_000
