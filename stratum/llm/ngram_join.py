@@ -31,6 +31,7 @@ FRAGMENT_ITEMS = 1 << 21  # shingles a fragment holds on average
 PARTS = 16               # fragments in which a pair's overlap is counted
 BITS = 1024              # of the parity bitmap
 FREQUENT = 1000          # a shingle in over one of this many documents is frequent
+SLOTS = 32               # tasks over which the sets of one group are spread
 _EVER = np.uint32(0xFFFFFFFF)
 
 _PACKED = "key int, sets binary, sizes binary, counts binary, items binary, found binary"
@@ -254,11 +255,14 @@ def similar_groups(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     if not more.isEmpty():
         met = components(met.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
-    named = (rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("low"))
-             .join(met, F.col("set_id") == F.col("node"), "left")
-             .select("set_id", "low", F.coalesce("component", "set_id").alias("component")))
-    lowest = named.groupBy("component").agg(F.min("low").alias("component_id"))
-    named = named.join(lowest, "component").select("set_id", "component_id")
+    lows = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("low"))
+    found = lows.join(met, F.col("set_id") == F.col("node"), "left").select("set_id", "low", "component")
+    # Sets of a very large group take their name from one of several copies of it.
+    slot = F.pmod("set_id", F.lit(SLOTS))
+    lowest = (found.where("component IS NOT NULL").groupBy("component").agg(F.min("low").alias("component_id"))
+              .withColumn("slot", F.explode(F.expr(f"sequence(0L, {SLOTS - 1}L)"))))
+    named = (found.withColumn("slot", slot).join(lowest, ["component", "slot"], "left")
+             .select("set_id", F.when(F.col("component").isNull(), F.col("low")).otherwise(F.col("component_id")).alias("component_id")))
     return (rows.where("n_shingles > 0").join(named, "set_id").select("doc_id", "n_shingles", "component_id")
             .unionByName(rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))))
 
