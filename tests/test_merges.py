@@ -32,3 +32,15 @@ def test_new_events_leave_the_stored_files_of_their_day_alone(spark):
     assert merge(click("b", loaded=0), click("d", day=2)) == [NOON.date() + dt.timedelta(days=d) for d in range(3)]
     found = {(r["event_id"], r["event_date"].day) for r in flows.click_fact_table(wh).collect()}
     assert found == {("a", 4), ("c", 4), ("b", 4), ("d", 6)}
+
+
+def test_only_events_delivered_again_are_looked_up_in_the_fact(spark, monkeypatch):
+    wh = jobs.warehouse(spark, "again")
+    merge = lambda *rows: flows.merge_click_batch(wh, spark.createDataFrame(list(rows), CLICK))
+    merge(*[click(f"old-{i}", loaded=1) for i in range(50)])
+    compared, earliest = [], flows.earliest
+    monkeypatch.setattr(flows, "earliest", lambda rows, *a, **k: compared.append(rows.count()) or earliest(rows, *a, **k))
+    merge(click("old-7", day=1), click("new", loaded=2))
+    assert compared == [2]
+    found = {r["event_id"]: r["event_date"].day for r in flows.click_fact_table(wh).collect()}
+    assert len(found) == 51 and found["old-7"] == 5 and found["old-8"] == 4
