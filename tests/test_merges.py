@@ -1,10 +1,12 @@
 """What a merge of clicks writes again, on small made-up rows."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
 from stratum.plans import flows, jobs
+from stratum.sources.layers import LAYER_TABLES
 
 NOON = dt.datetime(2026, 5, 4, 12, tzinfo=dt.timezone.utc)
 CLICK = ("event_id string, customer_id string, event_type string, product_id string, event_timestamp timestamp, "
@@ -44,3 +46,22 @@ def test_only_events_delivered_again_are_looked_up_in_the_fact(spark, monkeypatc
     assert compared == [2]
     found = {r["event_id"]: r["event_date"].day for r in flows.click_fact_table(wh).collect()}
     assert len(found) == 51 and found["old-7"] == 5 and found["old-8"] == 4
+
+
+def test_a_delivery_compares_only_its_own_orders_with_the_fact(spark, monkeypatch):
+    wh = jobs.warehouse(spark, "deliveries")
+    bronze = {t: LAYER_TABLES[t][0] for t in ("bronze_orders", "bronze_clickstream_events", "bronze_customers")}
+    order = lambda i, day: (i, "c", "p", "2026-05-04", 5.0, "paid", day, "f", day)
+    first, second = NOON, NOON + dt.timedelta(days=5)
+    raw = SimpleNamespace(
+        order_versions=spark.createDataFrame([order("a", first), order("b", first), order("c", second)], bronze["bronze_orders"]),
+        click_events=spark.createDataFrame([], bronze["bronze_clickstream_events"]),
+        customer_versions=spark.createDataFrame([], bronze["bronze_customers"]),
+        product_snapshots=spark.createDataFrame([], "snapshot_date date, product_id string, product_name string, category string"))
+    compared, refresh = [], flows.refresh_order_fact
+    monkeypatch.setattr(flows, "refresh_order_fact", lambda wh, ids=None: compared.append(
+        ids and {r["order_id"] for r in ids.collect()}) or refresh(wh, ids))
+    for until in (dt.date(2026, 5, 6), dt.date(2026, 5, 20)):
+        jobs.take_deliveries(wh, raw, until, until)
+    assert compared == [None, {"c"}]
+    assert {r["order_id"] for r in flows.order_fact_table(wh).collect()} == {"a", "b", "c"}
