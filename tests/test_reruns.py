@@ -93,6 +93,20 @@ def test_landing_lines_must_be_one_object_and_paths_stay_readable(spark, tmp_pat
     assert reasons == {2: landing.MALFORMED, 3: landing.MALFORMED, 4: landing.EMPTY_LINE, 5: landing.MALFORMED, 6: landing.MALFORMED}
 
 
+def test_landed_lines_are_parsed_once_for_both_tables(spark, tmp_path, monkeypatch):
+    (tmp_path / "x.json").write_text('{"order_id": "a"}\n[1]\n')
+    wh, plans = jobs.warehouse(spark, "parsed-once"), []
+    append = wh.append
+
+    def noted(table, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString().lower())
+        append(table, rows)
+    monkeypatch.setattr(wh, "append", noted)
+    assert jobs.load_landing_to_bronze(wh, str(tmp_path), NOON) == 1
+    assert wh.read("bronze_orders_quarantine").count() == 1
+    assert ["variant" in plan for plan in plans] == [False, False]
+
+
 def test_schema_takes_a_text_value_from_the_last_of_many_files(spark, tmp_path):
     (tmp_path / "in").mkdir()
     for i in range(300):
