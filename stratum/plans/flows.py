@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructField, StructType
 
 from stratum.functions.dates import month_start, utc_date
-from stratum.operators.dedup import earliest, latest
+from stratum.operators.dedup import drop_null_keys, earliest, latest
 from stratum.operators.quality import violations
 from stratum.plans import clicks, customers, facts, orders, products, reports
 from stratum.sources.landing import folder_has_files
@@ -289,25 +289,29 @@ def merge_click_batch(wh: Warehouse, batch: DataFrame,
     ``before_write`` is given before the fact is written.
 
     The stored fact keeps each event's load time and file, so the first delivery wins
-    across batches exactly as within one. Hashes of the event ids tell which events the fact
-    holds already; only these are looked up in it, and the others are added as they are.
+    across batches exactly as within one. Hashes of the event ids tell which events are there
+    more than once; only copies of these are compared, and the others are added as they are.
     """
-    incoming = clicks.first_deliveries(batch).persist()
-    stored = wh.read("gold_fact_clickstream")
-    key = F.xxhash64("event_id").alias("key")
-    # Over 2: held and delivered again, or held more than once, which a stopped merge leaves behind.
-    known = (stored.select(key, F.lit(2).alias("weight")).union(incoming.select(key, F.lit(1)))
-             .groupBy("key").agg(F.sum("weight").alias("weight")).where("weight > 2").select("key").persist())
-    # Counted, so that Spark knows its size and broadcasts it while it is small.
-    again = wh.has_data("gold_fact_clickstream") and known.count() > 0
     columns = [*clicks.EVENT_COLUMNS, *clicks.FIRST_DELIVERY]
-    held = stored.select(*columns, F.lit(False).alias("arrived"), F.struct("event_date").alias("held"))
+    arriving = drop_null_keys(batch.select(*columns), ["event_id"]).withColumn("key", F.xxhash64("event_id"))
+    stored = wh.read("gold_fact_clickstream").withColumn("key", F.xxhash64("event_id"))
+    # Held and delivered again, delivered repeatedly, or held repeatedly, which a stopped merge leaves behind.
+    repeated = (stored.select("key", F.lit(1).alias("held")).union(arriving.select("key", F.lit(0)))
+                .groupBy("key").agg(F.sum("held").alias("held"), F.count(F.lit(1)).alias("copies"))
+                .where("copies > 1").select("key", (F.col("held") > 0).alias("known")).persist())
+    known = repeated.where("known").select("key").persist()
+    # Counted, so that Spark knows their sizes and broadcasts them while they are small.
+    repeated.count()
+    again = known.count() > 0
+    incoming = arriving.join(repeated, "key", "left").persist()
+    held = (stored.join(known, "key", "left_semi") if again else stored.where(F.lit(False))).select(
+        *columns, F.lit(False).alias("arrived"), F.struct("event_date").alias("held"))
     # Of equal copies the stored one wins. A day may be NULL, but not the struct around it.
-    both = held.unionByName(incoming.withColumn("arrived", F.lit(True)), allowMissingColumns=True)
-    met = both.join(known, F.xxhash64("event_id") == known["key"], "left_semi") if again else both.where(F.lit(False))
-    replaced = (earliest(met, ["event_id"], clicks.FIRST_DELIVERY, days=F.collect_set("held"))
+    copies = incoming.where("known IS NOT NULL").select(*columns, F.lit(True).alias("arrived"))
+    replaced = (earliest(held.unionByName(copies, allowMissingColumns=True), ["event_id"], clicks.FIRST_DELIVERY,
+                         days=F.collect_set("held"))
                 .where(F.col("arrived") | (F.size("days") > 1)).persist())
-    new = incoming.join(known, F.xxhash64("event_id") == known["key"], "left_anti") if again else incoming
+    new = incoming.where("known IS NULL").select(*columns)
     changed = new.unionByName(replaced.select(*columns)).withColumn("event_date", utc_date(F.col("event_timestamp")))
 
     def note(days: list[object]) -> None:
@@ -317,7 +321,7 @@ def merge_click_batch(wh: Warehouse, batch: DataFrame,
     touched = wh.change_partitions("gold_fact_clickstream", conform(changed, "gold_fact_clickstream"),
                                    replaced.select("event_id", F.inline("days")), ["event_id"], "event_date",
                                    before_write=note)
-    for rows in (replaced, known, incoming):
+    for rows in (replaced, incoming, known, repeated):
         rows.unpersist()
     return touched
 

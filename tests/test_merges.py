@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
-from stratum.plans import flows, jobs
+from stratum.plans import clicks, flows, jobs
 from stratum.sources.layers import LAYER_TABLES
 
 NOON = dt.datetime(2026, 5, 4, 12, tzinfo=dt.timezone.utc)
@@ -48,6 +48,18 @@ def test_only_events_delivered_again_are_looked_up_in_the_fact(spark, monkeypatc
     assert len(found) == 51 and found["old-7"] == 5 and found["old-8"] == 4
 
 
+def test_only_copies_within_a_delivery_are_compared(spark, monkeypatch):
+    wh = jobs.warehouse(spark, "copies")
+    compared, earliest = [], flows.earliest
+    for module in (flows, clicks):
+        monkeypatch.setattr(module, "earliest", lambda rows, *a, **k: compared.append(rows.count()) or earliest(rows, *a, **k))
+    batch = [click("twice", day=1, loaded=2), click("twice", loaded=1), click(None), *[click(f"once-{i}") for i in range(20)]]
+    assert flows.merge_click_batch(wh, spark.createDataFrame(batch, CLICK)) == [NOON.date()]
+    assert compared == [2]
+    found = [r["event_id"] for r in flows.click_fact_table(wh).collect()]
+    assert sorted(found) == sorted(["twice", *[f"once-{i}" for i in range(20)]])
+
+
 def test_a_delivery_compares_only_its_own_orders_with_the_fact(spark, monkeypatch):
     wh = jobs.warehouse(spark, "deliveries")
     bronze = {t: LAYER_TABLES[t][0] for t in ("bronze_orders", "bronze_clickstream_events", "bronze_customers")}
